@@ -72,7 +72,9 @@ def daily_profile(samples: DataFrame, top: int = C.WINDOW_SAMPLES) -> DataFrame:
         .groupBy("site", "date")
         .agg(F.sort_array(F.collect_list("value"), asc=False).alias("top"))
     )
-    return counts.join(largest, ["site", "date"], "left")
+    return counts.join(largest, ["site", "date"], "left").withColumn(
+        "top", F.coalesce("top", F.array().cast("array<double>"))
+    )
 
 
 def sample_sites(samples: DataFrame) -> DataFrame:
