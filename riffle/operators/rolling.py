@@ -100,13 +100,18 @@ def site_date_grid(samples: DataFrame) -> DataFrame:
     return sample_sites(keyed).join(sample_dates(keyed), how="cross")
 
 
-def _grid_from_daily(daily: DataFrame) -> DataFrame:
+def _grid_from_daily(daily: DataFrame, grid_dates: DataFrame | None = None) -> DataFrame:
     sites = daily.select("site").distinct()
-    dates = daily.select("date").distinct()
+    dates = daily.select("date").distinct() if grid_dates is None else grid_dates.select("date")
     return sites.join(dates, how="cross")
 
 
-def window_summary(samples: DataFrame, days: int = C.WINDOW_DAYS, top: int = C.WINDOW_SAMPLES) -> DataFrame:
+def window_summary(
+    samples: DataFrame,
+    days: int = C.WINDOW_DAYS,
+    top: int = C.WINDOW_SAMPLES,
+    grid_dates: DataFrame | None = None,
+) -> DataFrame:
     """Per grid cell: n rows, k sampled days, null count and the window's days.
 
     ``days_desc`` holds one struct (day, n, n_null, top) per sampled day of
@@ -123,6 +128,9 @@ def window_summary(samples: DataFrame, days: int = C.WINDOW_DAYS, top: int = C.W
 
     The cell's own window is that frame minus days older than ``d - days + 1``.
     No sampled day lies between the two dates, so nothing is missing.
+
+    ``grid_dates`` (a ``date`` column) replaces the evaluation dates derived
+    from ``samples``; use it to recompute a subset of sites on the full grid.
     """
     daily = daily_profile(samples, top).withColumn("day", F.unix_date("date"))
     frame = Window.partitionBy("site").orderBy("day").rangeBetween(-(days - 1), 0)
@@ -133,7 +141,7 @@ def window_summary(samples: DataFrame, days: int = C.WINDOW_DAYS, top: int = C.W
         F.lit(False).alias("is_cell"),
         F.collect_list(entry).over(frame).alias("recent"),
     )
-    grid = _grid_from_daily(daily).select(
+    grid = _grid_from_daily(daily, grid_dates).select(
         "site",
         F.unix_date("date").alias("day"),
         F.lit(True).alias("is_cell"),
@@ -218,13 +226,14 @@ def rolling_geomean(
     days: int = C.WINDOW_DAYS,
     keep: int = C.WINDOW_SAMPLES,
     digits: int = 1,
+    grid_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Trailing ``days``-day, ``keep``-sample geometric mean for every grid cell.
 
     Input: samples (site, date, value).  Output: (site, date, gmean, status),
-    one row per site x sampled date.
+    one row per site x sampled date (or x ``grid_dates`` when given).
     """
-    return window_summary(samples, days, keep).transform(
+    return window_summary(samples, days, keep, grid_dates).transform(
         lambda s: status_and_mean(s, keep, digits)
     )
 
