@@ -19,20 +19,34 @@ from riffle.schemas import ACTIVITY_TEXT_FIELDS, RESPONSE_BODY
 _JSON_WS = r"[ \t\n\r]*"
 
 
+# A JSON text whose value is an array, an object, a string or a scalar, with
+# nothing but white space around it.  The variant parser checks the inside;
+# these frames make sure no text trails after the value.
+_FRAMES = (
+    "^" + _JSON_WS + r"\[.*\]" + _JSON_WS + "$",
+    "^" + _JSON_WS + r"\{.*\}" + _JSON_WS + "$",
+    "^" + _JSON_WS + r'".*"' + _JSON_WS + "$",
+    "^" + _JSON_WS + r"(true|false|null|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)" + _JSON_WS + "$",
+)
+
+
+def _framed(body: Column) -> Column:
+    dotall = [body.rlike("(?s)" + f) for f in _FRAMES]
+    out = dotall[0]
+    for cond in dotall[1:]:
+        out = out | cond
+    return out
+
+
 def is_json(body: Column) -> Column:
-    """True when ``body`` is one complete JSON value (null body: false)."""
-    return F.coalesce(F.try_parse_json(body).isNotNull(), F.lit(False))
+    """True when ``body`` is exactly one JSON value (RFC 8259); null is false."""
+    return F.coalesce(_framed(body) & F.try_parse_json(body).isNotNull(), F.lit(False))
 
 
 def is_json_array(body: Column) -> Column:
-    """True when ``body`` is a complete JSON text whose top level is an array.
-
-    The variant parser validates the text; the first and last non-blank
-    characters must be the array's brackets, which also rejects text trailing
-    after the array.
-    """
-    framed = body.rlike("^" + _JSON_WS + r"\[") & body.rlike(r"\]" + _JSON_WS + "$")
-    return F.coalesce(framed, F.lit(False)) & is_json(body)
+    """True when ``body`` is a complete JSON text whose top level is an array."""
+    array = body.rlike("(?s)" + _FRAMES[0])
+    return F.coalesce(array & F.try_parse_json(body).isNotNull(), F.lit(False))
 
 
 def rejection_reason(status: Column, body: Column) -> Column:
