@@ -61,3 +61,15 @@ GEOMEANS = T.StructType(
         T.StructField("status", T.StringType()),
     ]
 )
+
+# Bodies received from the results service.
+RAW_RESPONSE = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
