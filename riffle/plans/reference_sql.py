@@ -92,3 +92,62 @@ FROM graded
 
 ROLLING_GEOMEAN_SQL = ROLLING_GEOMEAN_TEMPLATE.replace("{analyte}", "Escherichia coli")
 ROLLING_GEOMEAN_ENTEROCOCCUS_SQL = ROLLING_GEOMEAN_TEMPLATE.replace("{analyte}", "Enterococcus")
+
+
+def _over_samples(select: str) -> str:
+    return "WITH " + CLEAN_SAMPLES_CTE.replace("{analyte}", "Escherichia coli") + select
+
+
+DISTINCT_DATES_SQL = _over_samples("SELECT DISTINCT date FROM samples")
+
+DISTINCT_SITES_SQL = _over_samples("SELECT DISTINCT site FROM samples")
+
+DUPLICATE_DATES_SQL = _over_samples(
+    "SELECT site, date, count(*) AS n FROM samples "
+    "WHERE site IS NOT NULL AND date IS NOT NULL GROUP BY site, date HAVING count(*) > 1"
+)
+
+EARLIEST_DUPLICATE_SQL = _over_samples(
+    "SELECT site, min(date) AS date FROM (SELECT site, date FROM samples "
+    "WHERE site IS NOT NULL AND date IS NOT NULL GROUP BY site, date HAVING count(*) > 1) GROUP BY site"
+)
+
+SITE_SAMPLING_SUMMARY_SQL = _over_samples(
+    "SELECT site, count(*) AS n_samples, count(DISTINCT date) AS n_dates, min(date) AS first_date, "
+    "max(date) AS last_date, count(*) - count(value) AS n_null_value, count(*) - count(date) AS n_null_date "
+    "FROM samples GROUP BY site"
+)
+
+MONTHLY_SAMPLING_COUNTS_SQL = _over_samples(
+    "SELECT site, date_trunc('month', date)::DATE AS month, count(*) AS n_samples, count(DISTINCT date) AS n_days "
+    "FROM samples WHERE site IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2"
+)
+
+GEOMETRIC_MEAN_SQL = _over_samples(
+    "SELECT site, year(date)::INT AS year, count(*) AS n, "
+    "CASE WHEN count(*) = count(CASE WHEN value > 0 THEN 1 END) "
+    "THEN exp(avg(CASE WHEN value > 0 THEN ln(value) END)) END AS gmean "
+    "FROM samples WHERE site IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2"
+)
+
+SAMPLE_SERIES_SQL = _over_samples(
+    "SELECT site, date, value, 126.0 AS standard, value > 126 AS exceeds FROM samples "
+    "WHERE site IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL"
+)
+
+DISTINCT_CHARACTERISTICS_SQL = (
+    "SELECT DISTINCT r.CharacteristicName AS characteristic FROM activities a, UNNEST(a.Results) AS u(r)"
+)
+
+UNNEST_RESULTS_SQL = (
+    "SELECT a.ActivityIdentifier, CAST(u.i AS INT) AS result_no, r.CharacteristicName, r.StatisticalBaseCode, "
+    "r.ResultValue, r.ResultMeasureUnit, r.ResultDetectionCondition, r.ResultStatusIdentifier, r.ResultComment "
+    "FROM activities a, LATERAL (SELECT UNNEST(a.Results) AS r, generate_subscripts(a.Results, 1) AS i) AS u"
+)
+
+REQUEST_ATTEMPT_COUNTS_SQL = (
+    "SELECT org_id, location_ids, min_date, max_date, count(*) AS n_calls, "
+    "count(*) FILTER (WHERE status_code = 200) AS n_200, count(*) FILTER (WHERE status_code = 403) AS n_403, "
+    "count(*) FILTER (WHERE status_code = 500) AS n_500, count(*) FILTER (WHERE status_code IS NULL) AS n_no_response "
+    "FROM api_requests GROUP BY 1, 2, 3, 4"
+)

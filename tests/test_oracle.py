@@ -35,3 +35,25 @@ def test_enterococcus_matches_sql(spark, data_root):
     got = normalise(tuple(r) for r in G.rolling_geomean_enterococcus(spark, folder).collect())
     expected = normalise(duck_for(folder).execute(Q.ROLLING_GEOMEAN_ENTEROCOCCUS_SQL).fetchall())
     assert got == expected
+
+
+SIMPLE = {
+    "distinct_dates": (P.distinct_dates, Q.DISTINCT_DATES_SQL),
+    "distinct_sites": (P.distinct_sites, Q.DISTINCT_SITES_SQL),
+    "duplicate_dates": (P.duplicate_dates, Q.DUPLICATE_DATES_SQL),
+    "earliest_duplicate": (P.earliest_duplicate, Q.EARLIEST_DUPLICATE_SQL),
+    "site_sampling_summary": (P.site_sampling_summary, Q.SITE_SAMPLING_SUMMARY_SQL),
+    "monthly_sampling_counts": (P.monthly_sampling_counts, Q.MONTHLY_SAMPLING_COUNTS_SQL),
+    "geometric_mean": (P.geometric_mean, Q.GEOMETRIC_MEAN_SQL),
+    "distinct_characteristics": (P.distinct_characteristics, Q.DISTINCT_CHARACTERISTICS_SQL),
+    "unnest_results": (P.unnest_results, Q.UNNEST_RESULTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SIMPLE))
+def test_simple_queries_match_sql(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    plan, sql = SIMPLE[name]
+    got = normalise(tuple(r) for r in plan(spark, folder).collect())
+    expected = normalise(duck_for(folder).execute(sql).fetchall())
+    assert got == expected
