@@ -197,27 +197,33 @@ def geometric_mean_of(values: Column) -> Column:
 def status_and_mean(
     summary: DataFrame, keep: int = C.WINDOW_SAMPLES, digits: int = 1
 ) -> DataFrame:
-    """Apply the gating rules to window summaries: (site, date, gmean, status)."""
-    kept = survivors(F.col("days_desc"), F.col("k"), keep)
-    positive = F.forall(kept, lambda v: v > 0)
+    """Apply the gating rules to window summaries: (site, date, gmean, status).
+
+    The survivor array is computed once as a column; the status and the mean
+    read it (Catalyst does not inline a non-trivial column used three times).
+    """
+    kept = F.col("kept")
     status = (
         F.when(F.col("n") < keep, C.TOO_FEW)
         .when(F.col("k") > keep, C.TOO_MANY_DATES)
         .when(F.col("n_null") > 0, C.MISSING_VALUE)
-        .when(~positive, C.NON_POSITIVE)
+        .when(~F.forall(kept, lambda v: v > 0), C.NON_POSITIVE)
         .when(F.col("n") == keep, C.EXACT)
         .otherwise(C.TRIMMED)
     )
-    return (
-        summary.withColumn("status", status)
-        .withColumn(
-            "gmean",
-            F.when(
-                F.col("status").isin(C.EXACT, C.TRIMMED),
-                F.round(geometric_mean_of(kept), digits),
-            ),
-        )
-        .select("site", "date", "gmean", "status")
+    gated = summary.select(
+        "site",
+        "date",
+        "n",
+        "k",
+        "n_null",
+        F.when(F.col("n") >= keep, survivors(F.col("days_desc"), F.col("k"), keep)).alias("kept"),
+    ).withColumn("status", status)
+    return gated.select(
+        "site",
+        "date",
+        F.when(F.col("status").isin(C.EXACT, C.TRIMMED), F.round(geometric_mean_of(kept), digits)).alias("gmean"),
+        "status",
     )
 
 
