@@ -151,3 +151,147 @@ REQUEST_ATTEMPT_COUNTS_SQL = (
     "count(*) FILTER (WHERE status_code = 500) AS n_500, count(*) FILTER (WHERE status_code IS NULL) AS n_no_response "
     "FROM api_requests GROUP BY 1, 2, 3, 4"
 )
+
+
+def _over_means(select: str) -> str:
+    """``select`` over ``g``, the rolling means of E. coli samples."""
+    return "WITH g AS (" + ROLLING_GEOMEAN_SQL + ") " + select
+
+
+# Raw E. coli results with their activity and 1-based position.
+_RAW_RESULTS = r"""
+WITH r AS (
+  SELECT a.ActivityIdentifier, CAST(u.i AS INT) AS result_no, a.MonitoringLocationIdentifier, a.StartDate,
+         u.r.CharacteristicName, u.r.StatisticalBaseCode, u.r.ResultValue, u.r.ResultMeasureUnit
+  FROM activities a, LATERAL (SELECT UNNEST(a.Results) AS r, generate_subscripts(a.Results, 1) AS i) AS u
+)
+"""
+
+FILTER_CHARACTERISTIC_SQL = _RAW_RESULTS + (
+    "SELECT ActivityIdentifier, result_no, MonitoringLocationIdentifier, StartDate, StatisticalBaseCode, ResultValue "
+    "FROM r WHERE CharacteristicName = 'Escherichia coli'"
+)
+
+DROP_PRECOMPUTED_SQL = FILTER_CHARACTERISTIC_SQL + (
+    " AND StatisticalBaseCode IS NOT NULL AND StatisticalBaseCode <> 'Geometric Mean'"
+)
+
+CENSORED_SHARE_SQL = (
+    "WITH d AS (" + DROP_PRECOMPUTED_SQL + ") "
+    "SELECT MonitoringLocationIdentifier AS site, count(*) AS n_results, "
+    "count(*) FILTER (WHERE contains(ResultValue, '<')) AS n_below, "
+    "count(*) FILTER (WHERE contains(ResultValue, '>')) AS n_above, "
+    "(count(*) FILTER (WHERE contains(ResultValue, '<') OR contains(ResultValue, '>')))::DOUBLE / count(*) AS share_censored "
+    "FROM d GROUP BY 1"
+)
+
+UNIT_CONSISTENCY_SQL = _RAW_RESULTS + (
+    "SELECT ResultMeasureUnit AS unit, count(*) AS n_results, count(DISTINCT MonitoringLocationIdentifier) AS n_sites, "
+    "coalesce(ResultMeasureUnit = 'MPN/100ml', false) AS expected FROM r "
+    "WHERE CharacteristicName = 'Escherichia coli' AND StatisticalBaseCode IS NOT NULL "
+    "AND StatisticalBaseCode <> 'Geometric Mean' GROUP BY 1"
+)
+
+LOWEST_DUPLICATE_SQL = _over_samples(
+    ", days AS (SELECT site, date, count(*) AS n, count(*) - count(value) AS nn, min(value) AS low FROM samples "
+    "WHERE site IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1), "
+    "firsts AS (SELECT site, min(date) AS date FROM days GROUP BY 1) "
+    "SELECT f.site, f.date, CASE WHEN d.nn = 0 THEN d.low END AS value FROM firsts f JOIN days d USING (site, date)"
+)
+
+SITE_DATE_GRID_SQL = _over_samples(
+    ", k AS (SELECT * FROM samples WHERE site IS NOT NULL AND date IS NOT NULL) "
+    "SELECT s.site, d.date FROM (SELECT DISTINCT site FROM k) s, (SELECT DISTINCT date FROM k) d"
+)
+
+WINDOW_BOUNDS_SQL = (
+    "WITH grid AS (" + SITE_DATE_GRID_SQL + ") SELECT site, date, CAST(date - INTERVAL 30 DAY AS DATE) AS window_start FROM grid"
+)
+
+WINDOW_MEMBERS_SQL = _over_samples(
+    ", k AS (SELECT * FROM samples WHERE site IS NOT NULL AND date IS NOT NULL), "
+    "grid AS (SELECT s.site, d.date FROM (SELECT DISTINCT site FROM k) s, (SELECT DISTINCT date FROM k) d) "
+    "SELECT g.site, g.date AS eval_date, k.date, k.value FROM grid g "
+    "JOIN k ON k.site = g.site AND k.date > g.date - 30 AND k.date <= g.date"
+)
+
+TRAILING_COUNT_SQL = (
+    "WITH m AS (" + WINDOW_MEMBERS_SQL + "), grid AS (" + SITE_DATE_GRID_SQL + ") "
+    "SELECT g.site, g.date, count(m.site) AS n_samples FROM grid g "
+    "LEFT JOIN m ON m.site = g.site AND m.eval_date = g.date GROUP BY 1, 2"
+)
+
+SAMPLE_SUFFICIENCY_SQL = (
+    "WITH t AS (" + TRAILING_COUNT_SQL + ") SELECT site, date, n_samples, "
+    "CASE WHEN n_samples < 5 THEN 'under' WHEN n_samples = 5 THEN 'at' ELSE 'over' END AS sufficiency FROM t"
+)
+
+EXCLUDE_SITES_SQL = _over_means(
+    "SELECT * FROM g WHERE site NOT IN ('LWB-LK-BEACH1', 'WQ000AA-PD-2', 'WQ000AA-PD-7')"
+)
+
+CLIP_DATES_SQL = _over_means("SELECT * FROM g WHERE date BETWEEN DATE '2009-10-01' AND DATE '2023-09-30'")
+
+CLIP_VALUES_SQL = _over_means("SELECT * FROM g WHERE gmean BETWEEN 0 AND 500")
+
+DROP_MISSING_SQL = _over_means("SELECT * FROM g WHERE gmean IS NOT NULL")
+
+COMPARE_TO_STANDARD_SQL = _over_means("SELECT site, date, gmean, 126.0 AS standard, gmean > 126 AS exceeds FROM g")
+
+MONTH_LABELS_SQL = _over_means(
+    "SELECT site, date, gmean, date_trunc('month', date)::DATE AS month_start, "
+    "strftime(date_trunc('month', date), '%m/%d/%y') AS month_label FROM g WHERE gmean IS NOT NULL"
+)
+
+GEOMEAN_REPORT_SQL = _over_means(
+    "SELECT site, date, gmean, gmean > 126 AS exceeds, strftime(date_trunc('month', date), '%m/%d/%y') AS month_label "
+    "FROM g WHERE site NOT IN ('LWB-LK-BEACH1', 'WQ000AA-PD-2', 'WQ000AA-PD-7') "
+    "AND date BETWEEN DATE '2009-10-01' AND DATE '2023-09-30' AND gmean BETWEEN 0 AND 500"
+)
+
+SITE_LEGEND_SQL = (
+    "WITH r AS (" + GEOMEAN_REPORT_SQL + "), s AS (SELECT DISTINCT site FROM r) "
+    "SELECT site, CAST(row_number() OVER (ORDER BY site COLLATE \"C\") AS INT) AS legend_order, "
+    "CAST((row_number() OVER (ORDER BY site COLLATE \"C\") - 1) % 10 + 1 AS INT) AS style_slot FROM s"
+)
+
+GEOMEAN_SERIES_SQL = _over_means(
+    "SELECT site, date, gmean, 126.0 AS standard, gmean > 126 AS exceeds, gmean BETWEEN 0 AND 1250 AS in_view "
+    "FROM g WHERE gmean IS NOT NULL"
+)
+
+SAMPLE_REPORT_SQL = _over_samples(
+    "SELECT site, date, value, value > 126 AS exceeds, strftime(date_trunc('month', date), '%m/%d/%y') AS month_label "
+    "FROM samples WHERE site IS NOT NULL AND date BETWEEN DATE '2009-10-01' AND DATE '2023-09-30' "
+    "AND value BETWEEN 0 AND 2500"
+)
+
+GEOMEAN_STATUS_COUNTS_SQL = _over_means("SELECT site, status, count(*) AS n_cells FROM g GROUP BY 1, 2")
+
+EXCEEDANCE_BY_WATER_YEAR_SQL = _over_means(
+    "SELECT site, CAST(year(date) + CASE WHEN month(date) >= 10 THEN 1 ELSE 0 END AS INT) AS water_year, "
+    "count(*) AS n_means, count(*) FILTER (WHERE gmean > 126) AS n_exceed, max(gmean) AS max_gmean "
+    "FROM g WHERE gmean IS NOT NULL GROUP BY 1, 2"
+)
+
+LATEST_SITE_STATUS_SQL = _over_means(
+    ", latest AS (SELECT site, max(date) FILTER (WHERE gmean IS NOT NULL) AS d, max(date) AS last_date FROM g GROUP BY 1) "
+    "SELECT l.site, l.d AS date, a.gmean, a.gmean > 126 AS exceeds, b.status AS last_grid_status FROM latest l "
+    "LEFT JOIN g a ON a.site = l.site AND a.date = l.d JOIN g b ON b.site = l.site AND b.date = l.last_date"
+)
+
+TOP_EXCEEDING_SITES_SQL = _over_means(
+    ", s AS (SELECT site, count(*) AS n_means, count(*) FILTER (WHERE gmean > 126) AS n_exceed FROM g "
+    "WHERE gmean IS NOT NULL GROUP BY 1 HAVING count(*) FILTER (WHERE gmean > 126) > 0), "
+    "r AS (SELECT *, n_exceed::DOUBLE / n_means AS share FROM s) "
+    "SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY n_exceed DESC, share DESC, site COLLATE \"C\") AS INT) AS rank, "
+    "site, n_means, n_exceed, share FROM r) WHERE rank <= 10"
+)
+
+EXCEEDANCE_STREAKS_SQL = _over_means(
+    ", c AS (SELECT site, date, gmean, coalesce(gmean > 126, false) AS hot, "
+    "row_number() OVER (PARTITION BY site ORDER BY date) AS pos FROM g), "
+    "h AS (SELECT *, pos - row_number() OVER (PARTITION BY site ORDER BY date) AS run FROM c WHERE hot) "
+    "SELECT site, min(date) AS start_date, max(date) AS end_date, count(*) AS n_dates, max(gmean) AS max_gmean "
+    "FROM h GROUP BY site, run"
+)

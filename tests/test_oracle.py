@@ -47,6 +47,31 @@ SIMPLE = {
     "geometric_mean": (P.geometric_mean, Q.GEOMETRIC_MEAN_SQL),
     "distinct_characteristics": (P.distinct_characteristics, Q.DISTINCT_CHARACTERISTICS_SQL),
     "unnest_results": (P.unnest_results, Q.UNNEST_RESULTS_SQL),
+    "filter_characteristic": (P.filter_characteristic, Q.FILTER_CHARACTERISTIC_SQL),
+    "drop_precomputed": (P.drop_precomputed, Q.DROP_PRECOMPUTED_SQL),
+    "censored_share": (P.censored_share, Q.CENSORED_SHARE_SQL),
+    "unit_consistency": (P.unit_consistency, Q.UNIT_CONSISTENCY_SQL),
+    "lowest_duplicate": (P.lowest_duplicate, Q.LOWEST_DUPLICATE_SQL),
+    "site_date_grid": (G.site_date_grid, Q.SITE_DATE_GRID_SQL),
+    "window_bounds": (G.window_bounds, Q.WINDOW_BOUNDS_SQL),
+    "window_members": (G.window_members, Q.WINDOW_MEMBERS_SQL),
+    "trailing_count": (G.trailing_count, Q.TRAILING_COUNT_SQL),
+    "sample_sufficiency": (G.sample_sufficiency, Q.SAMPLE_SUFFICIENCY_SQL),
+    "exclude_sites": (G.exclude_sites, Q.EXCLUDE_SITES_SQL),
+    "clip_dates": (G.clip_dates, Q.CLIP_DATES_SQL),
+    "clip_values": (G.clip_values, Q.CLIP_VALUES_SQL),
+    "drop_missing": (G.drop_missing, Q.DROP_MISSING_SQL),
+    "compare_to_standard": (G.compare_to_standard, Q.COMPARE_TO_STANDARD_SQL),
+    "month_labels": (G.month_labels, Q.MONTH_LABELS_SQL),
+    "geomean_report": (G.geomean_report, Q.GEOMEAN_REPORT_SQL),
+    "site_legend": (G.site_legend, Q.SITE_LEGEND_SQL),
+    "geomean_series": (G.geomean_series, Q.GEOMEAN_SERIES_SQL),
+    "sample_report": (G.sample_report, Q.SAMPLE_REPORT_SQL),
+    "geomean_status_counts": (G.geomean_status_counts, Q.GEOMEAN_STATUS_COUNTS_SQL),
+    "exceedance_by_water_year": (G.exceedance_by_water_year, Q.EXCEEDANCE_BY_WATER_YEAR_SQL),
+    "latest_site_status": (G.latest_site_status, Q.LATEST_SITE_STATUS_SQL),
+    "top_exceeding_sites": (G.top_exceeding_sites, Q.TOP_EXCEEDING_SITES_SQL),
+    "exceedance_streaks": (G.exceedance_streaks, Q.EXCEEDANCE_STREAKS_SQL),
 }
 
 
