@@ -41,17 +41,6 @@ def _keyed(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("site").isNotNull() & F.col("date").isNotNull())
 
 
-def partition_samples(samples: DataFrame) -> DataFrame:
-    """Samples hash-partitioned by (site, date), the key of every daily step.
-
-    Materialise the result (``riffle.session.materialize``) or write it as a
-    table before :func:`rolling_geomean`: the daily counts, the top values
-    and the grid then all read one narrow table with no further shuffle for
-    the daily key, instead of re-reading and re-parsing the nested feed.
-    """
-    return samples.repartition("site", "date")
-
-
 def daily_profile(samples: DataFrame, top: int = C.WINDOW_SAMPLES) -> DataFrame:
     """One row per sampled (site, date): ``n`` rows, ``n_null`` null values and
     ``top`` -- the ``top`` largest non-null values, descending.

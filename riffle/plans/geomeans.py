@@ -19,12 +19,15 @@ REPORT_EXCLUDED = ("LWB-LK-BEACH1", "WQ000AA-PD-2", "WQ000AA-PD-7")
 
 
 def prepared_samples(spark: SparkSession, folder: str, analyte: str = C.ECOLI) -> DataFrame:
-    """Cleaned samples computed once, partitioned by (site, date), checkpointed.
+    """Cleaned samples computed once and checkpointed.
 
-    The nested feed is read and parsed a single time; every later step of the
-    rolling mean reads this narrow table.
+    The nested feed is read and parsed a single time; the daily counts, the
+    daily top values, the sites and the dates of the rolling mean all read
+    this narrow table and shuffle only their partial aggregates.  (A checkpoint
+    does not keep a hash partitioning for later plans, so repartitioning it
+    first would only add a full shuffle of the samples.)
     """
-    return materialize(W.partition_samples(samples_of(spark, folder, analyte)))
+    return materialize(samples_of(spark, folder, analyte))
 
 
 def rolling_geomean(spark: SparkSession, folder: str, analyte: str = C.ECOLI) -> DataFrame:

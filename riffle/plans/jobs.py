@@ -33,12 +33,12 @@ def default_output(spark: SparkSession, job: str) -> str:
 def compute_site_geomeans(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Section two: write cleaned samples, then the rolling means from them.
 
-    The samples table is written hash-partitioned by (site, date) and read
-    back, so the feed is parsed once and the means start from stored data.
+    The samples table is written and read back, so the feed is parsed once
+    and the means start from stored data.
     Returns the published means.
     """
     output = output or default_output(spark, "compute_site_geomeans")
-    samples = W.partition_samples(clean_samples(read_activities(spark, folder)))
+    samples = clean_samples(read_activities(spark, folder))
     publish_table(samples, os.path.join(output, "samples"))
     stored = read_published(spark, os.path.join(output, "samples"))
     publish_table(W.rolling_geomean(stored), os.path.join(output, "geomeans"))

@@ -57,8 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into reliable checkpoint storage and cut its lineage.
 
-    The result keeps the partitioning of ``df``, so a table hash-partitioned
-    by its keys before this call still needs no shuffle for those keys after.
+    Later plans read the checkpoint files instead of recomputing ``df``; a
+    lost executor costs a re-read of those files.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
