@@ -53,7 +53,7 @@ def append_geomeans(spark: SparkSession, folder: str, site: str = BEACH_SITE) ->
 
 
 def site_date_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return W.site_date_grid(samples_of(spark, folder))
+    return W.site_date_grid(prepared_samples(spark, folder))
 
 
 def window_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def window_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_members(spark: SparkSession, folder: str) -> DataFrame:
-    return W.window_members(samples_of(spark, folder))
+    return W.window_members(prepared_samples(spark, folder))
 
 
 def trailing_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -295,3 +295,74 @@ EXCEEDANCE_STREAKS_SQL = _over_means(
     "SELECT site, min(date) AS start_date, max(date) AS end_date, count(*) AS n_dates, max(gmean) AS max_gmean "
     "FROM h GROUP BY site, run"
 )
+
+
+# Usable responses: status 200 and a body that is a JSON array.
+_USABLE = (
+    "SELECT * FROM raw_responses WHERE status_code = 200 AND body IS NOT NULL "
+    "AND json_valid(body) AND json_type(body) = 'ARRAY'"
+)
+
+QUARANTINE_BAD_RESPONSES_SQL = (
+    "SELECT response_id, request_id, status_code, reason, CAST(length(body) AS BIGINT) AS body_chars FROM ("
+    "SELECT *, CASE WHEN status_code IS NULL OR status_code <> 200 THEN 'status' "
+    "WHEN body IS NULL OR NOT json_valid(body) THEN 'invalid_json' "
+    "WHEN json_type(body) <> 'ARRAY' THEN 'not_array' END AS reason FROM raw_responses) WHERE reason IS NOT NULL"
+)
+
+# One row per element of each usable body, numbered from 1.
+_ELEMENTS = (
+    "SELECT u.response_id, u.received_at, CAST(e.i AS BIGINT) AS activity_no, e.a FROM (" + _USABLE + ") u, "
+    "LATERAL (SELECT UNNEST(CAST(json(u.body) AS JSON[])) AS a, generate_subscripts(CAST(json(u.body) AS JSON[]), 1) AS i) e"
+)
+
+NUMBER_ACTIVITIES_SQL = (
+    "SELECT response_id, activity_no, a->>'ActivityIdentifier' AS ActivityIdentifier FROM (" + _ELEMENTS + ")"
+)
+
+REQUEST_ATTEMPT_SUMMARY_SQL = (
+    "WITH c AS (SELECT org_id, location_ids, min_date, max_date, count(*) AS n_calls, "
+    "count(*) FILTER (WHERE status_code = 200) AS n_200, count(*) FILTER (WHERE status_code = 403) AS n_403, "
+    "count(*) FILTER (WHERE status_code = 500) AS n_500, count(*) FILTER (WHERE status_code IS NULL) AS n_no_response "
+    "FROM api_requests GROUP BY 1, 2, 3, 4), "
+    "f AS (SELECT q.org_id, q.location_ids, q.min_date, q.max_date, min(u.received_at) AS first_usable_at "
+    "FROM (" + _USABLE + ") u JOIN api_requests q USING (request_id) GROUP BY 1, 2, 3, 4) "
+    "SELECT c.*, CAST(f.first_usable_at AS TIMESTAMP) AS first_usable_at, c.n_200 > 1 AS repeated_200 FROM c LEFT JOIN f USING (org_id, location_ids, min_date, max_date)"
+)
+
+RESUME_FETCH_AFTER_STOP_SQL = (
+    "WITH done AS (SELECT DISTINCT q.org_id, q.location_ids, q.min_date, q.max_date FROM api_requests q "
+    "JOIN (" + _USABLE + ") u USING (request_id)), "
+    "pending AS (SELECT q.* FROM api_requests q ANTI JOIN done USING (org_id, location_ids, min_date, max_date)) "
+    "SELECT org_id, location_ids, min_date, max_date, count(*) AS attempts, "
+    "arg_max_null(status_code, (requested_at, request_id)) AS last_status FROM pending GROUP BY 1, 2, 3, 4"
+)
+
+DEDUPE_RESPONSES_SQL = (
+    "SELECT arg_min(r.response_id, (r.received_at, r.response_id)) AS response_id, q.org_id, q.location_ids, "
+    "q.min_date, q.max_date, count(*) AS copies FROM raw_responses r JOIN api_requests q USING (request_id) "
+    "WHERE r.status_code = 200 GROUP BY q.org_id, q.location_ids, q.min_date, q.max_date, r.body"
+)
+
+# Response versions of activities with their change time read as UTC.
+_VERSIONS = (
+    "SELECT response_id, received_at, a->>'ActivityIdentifier' AS id, "
+    "try_strptime(a->>'LastChangeDate', '%Y-%m-%dT%H:%M:%S') AS changed FROM (" + _ELEMENTS + ")"
+)
+
+ACTIVITY_CHANGES_SQL = (
+    "WITH v AS (SELECT id, max(changed) AS new_change_date FROM (" + _VERSIONS + ") WHERE id IS NOT NULL GROUP BY id), "
+    "s AS (SELECT ActivityIdentifier AS id, max(CAST(LastChangeDate AS TIMESTAMP)) AS stored_change_date "
+    "FROM activities GROUP BY 1) "
+    "SELECT v.id AS ActivityIdentifier, CASE WHEN s.id IS NULL THEN 'new' ELSE 'updated' END AS change, "
+    "s.stored_change_date, v.new_change_date FROM v LEFT JOIN s USING (id) "
+    "WHERE s.id IS NULL OR v.new_change_date > s.stored_change_date"
+)
+
+UPSERT_ACTIVITIES_KEYS_SQL = (
+    "WITH c AS (SELECT ActivityIdentifier AS id, CAST(LastChangeDate AS TIMESTAMP) AS changed, 0 AS from_response, "
+    "NULL::TIMESTAMP AS received_at, NULL::BIGINT AS response_id FROM activities WHERE ActivityIdentifier IS NOT NULL "
+    "UNION ALL SELECT id, changed, 1, CAST(received_at AS TIMESTAMP), response_id FROM (" + _VERSIONS + ") WHERE id IS NOT NULL) "
+    "SELECT id AS ActivityIdentifier, arg_max(changed, (changed IS NOT NULL, changed, from_response, received_at, response_id)) "
+    "AS LastChangeDate FROM c GROUP BY id"
+)

@@ -24,6 +24,8 @@ def normalise(rows):
     for r in rows:
         t = []
         for v in r:
+            if isinstance(v, dt.datetime) and v.tzinfo is not None:
+                v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
             if isinstance(v, float):
                 v = None if math.isnan(v) else round(v, 6)
             t.append(v)

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from riffle.plans import geomeans as G
+from riffle.plans import ingest as I
+from riffle.plans import refresh as U
 from riffle.plans import reference_sql as Q
 from riffle.plans import samples as P
 from tests.conftest import duck_for
@@ -72,9 +74,22 @@ SIMPLE = {
     "latest_site_status": (G.latest_site_status, Q.LATEST_SITE_STATUS_SQL),
     "top_exceeding_sites": (G.top_exceeding_sites, Q.TOP_EXCEEDING_SITES_SQL),
     "exceedance_streaks": (G.exceedance_streaks, Q.EXCEEDANCE_STREAKS_SQL),
+    "quarantine_bad_responses": (I.quarantine_bad_responses, Q.QUARANTINE_BAD_RESPONSES_SQL),
+    "number_activities": (I.number_activities, Q.NUMBER_ACTIVITIES_SQL),
+    "request_attempt_summary": (I.request_attempt_summary, Q.REQUEST_ATTEMPT_SUMMARY_SQL),
+    "resume_fetch_after_stop": (I.resume_fetch_after_stop, Q.RESUME_FETCH_AFTER_STOP_SQL),
+    "dedupe_responses": (I.dedupe_responses, Q.DEDUPE_RESPONSES_SQL),
+    "activity_changes": (U.activity_changes, Q.ACTIVITY_CHANGES_SQL),
 }
 
 
+def test_upsert_keeps_latest_versions(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    got = normalise((r.ActivityIdentifier, r.LastChangeDate) for r in U.upsert_activities(spark, folder).collect())
+    expected = normalise(duck_for(folder).execute(Q.UPSERT_ACTIVITIES_KEYS_SQL).fetchall())
+    assert got == expected
+
+
 @pytest.mark.parametrize("name", sorted(SIMPLE))
 def test_simple_queries_match_sql(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
