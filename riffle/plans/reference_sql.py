@@ -366,3 +366,96 @@ UPSERT_ACTIVITIES_KEYS_SQL = (
     "SELECT id AS ActivityIdentifier, arg_max(changed, (changed IS NOT NULL, changed, from_response, received_at, response_id)) "
     "AS LastChangeDate FROM c GROUP BY id"
 )
+
+
+# Text rules restated once for the row-level views below.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+_STRIP = "regexp_replace(regexp_replace({v}, '>', ''), '<', '')"
+_VALUE = (
+    "CASE WHEN regexp_full_match(trim({t}, " + _WS + "), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "AND NOT isinf(TRY_CAST(trim({t}, " + _WS + ") AS DOUBLE)) THEN TRY_CAST(trim({t}, " + _WS + ") AS DOUBLE) END"
+)
+_DATE = (
+    "(SELECT CASE WHEN p.y <> '' AND p.s1 = p.s2 THEN TRY_CAST(p.y || '-' || lpad(p.m, 2, '0') || '-' || lpad(p.d, 2, '0') AS DATE) END "
+    "FROM (SELECT regexp_extract({d}, '^([0-9]{{4}})([-/])([0-9]{{1,2}})([-/])([0-9]{{1,2}})([^0-9]|$)', "
+    "['y', 's1', 'm', 's2', 'd']) AS p))"
+)
+
+
+def _value(t: str) -> str:
+    return _VALUE.replace("{t}", t)
+
+
+def _date(d: str) -> str:
+    return _DATE.format(d=d)
+
+
+ATTACH_ACTIVITY_SQL = _RAW_RESULTS + (
+    "SELECT ActivityIdentifier, result_no, MonitoringLocationIdentifier, StartDate, CharacteristicName, "
+    "StatisticalBaseCode, ResultValue FROM r"
+)
+
+PROJECT_SAMPLES_SQL = (
+    "SELECT MonitoringLocationIdentifier AS site, StartDate AS date_text, ResultValue AS value_text FROM ("
+    + DROP_PRECOMPUTED_SQL + ")"
+)
+
+STRIP_QUALIFIERS_SQL = (
+    "SELECT ActivityIdentifier, result_no, ResultValue AS value_text, " + _STRIP.format(v="ResultValue")
+    + " AS stripped FROM (" + DROP_PRECOMPUTED_SQL + ")"
+)
+
+PARSE_VALUES_SQL = (
+    "SELECT ActivityIdentifier, result_no, stripped, " + _value("stripped") + " AS value FROM (" + STRIP_QUALIFIERS_SQL + ")"
+)
+
+PARSE_DATES_SQL = "SELECT ActivityIdentifier, StartDate, " + _date("StartDate") + " AS date FROM activities"
+
+SITE_SAMPLES_SQL = _over_samples("SELECT site, date, value FROM samples WHERE site = 'LWB-LK-BEACH1'")
+
+SORT_SAMPLES_SQL = (
+    "WITH " + CLEAN_SAMPLES_CTE.replace("{analyte}", "Escherichia coli").replace(
+        "SELECT site,\n         CASE WHEN p.y", "SELECT site, date_text,\n         CASE WHEN p.y"
+    ).replace("SELECT site, t,\n", "SELECT site, date_text, t,\n")
+    + "SELECT site, date, value FROM samples ORDER BY site ASC NULLS LAST, date_text ASC NULLS LAST"
+)
+
+UNPARSEABLE_VALUES_SQL = (
+    "SELECT * FROM (SELECT ActivityIdentifier, result_no, MonitoringLocationIdentifier AS site, StartDate AS date_text, "
+    "ResultValue AS value_text, CASE "
+    "WHEN " + _value(_STRIP.format(v="ResultValue")) + " IS NULL AND " + _date("StartDate") + " IS NULL THEN 'both' "
+    "WHEN " + _value(_STRIP.format(v="ResultValue")) + " IS NULL THEN 'value' "
+    "WHEN " + _date("StartDate") + " IS NULL THEN 'date' END AS problem FROM (" + DROP_PRECOMPUTED_SQL + ")) "
+    "WHERE problem IS NOT NULL"
+)
+
+CHARACTERISTIC_INVENTORY_SQL = _RAW_RESULTS + (
+    "SELECT CharacteristicName AS characteristic, count(*) AS n_results, count(DISTINCT ActivityIdentifier) AS n_activities, "
+    "count(DISTINCT MonitoringLocationIdentifier) AS n_sites, min(" + _date("StartDate") + ") AS first_date, "
+    "max(" + _date("StartDate") + ") AS last_date FROM r GROUP BY 1"
+)
+
+ORPHAN_SAMPLES_SQL = _over_samples(
+    ", per AS (SELECT site, count(*) AS n_samples, min(date) AS first_date, max(date) AS last_date FROM samples GROUP BY 1), "
+    "orphans AS (SELECT * FROM per WHERE site IS NULL OR site NOT IN (SELECT location_id FROM monitoring_locations)), "
+    "norm AS (SELECT lower(trim(location_id)) AS k, min(location_id) AS near_match FROM monitoring_locations "
+    "GROUP BY 1 HAVING count(*) = 1) "
+    "SELECT o.site, o.n_samples, o.first_date, o.last_date, n.near_match FROM orphans o "
+    "LEFT JOIN norm n ON lower(trim(o.site)) = n.k"
+)
+
+ROUND_GEOMEAN_SQL = "SELECT site, year, round(gmean, 1) AS gmean FROM (" + GEOMETRIC_MEAN_SQL + ")"
+
+SCOPED_SCAN_SQL = (
+    "SELECT * FROM activities WHERE OrganizationIdentifier = 'LWB' AND MonitoringLocationIdentifier IN ('LWB-LK-BEACH1') "
+    "AND " + _date("StartDate") + " BETWEEN DATE '2021-10-01' AND DATE '2023-09-30'"
+)
+
+GEOMEAN_VS_PRECOMPUTED_SQL = (
+    "WITH g AS (" + ROLLING_GEOMEAN_SQL + "), lab AS ("
+    + _RAW_RESULTS + "SELECT ActivityIdentifier, MonitoringLocationIdentifier AS site, " + _date("StartDate")
+    + " AS date, " + _value(_STRIP.format(v="ResultValue")) + " AS lab_gmean FROM r "
+    "WHERE CharacteristicName = 'Escherichia coli' AND StatisticalBaseCode = 'Geometric Mean') "
+    "SELECT l.ActivityIdentifier, l.site, l.date, l.lab_gmean, g.gmean, g.status, l.lab_gmean - g.gmean AS difference "
+    "FROM lab l LEFT JOIN g ON g.site = l.site AND g.date = l.date"
+)

@@ -80,6 +80,18 @@ SIMPLE = {
     "resume_fetch_after_stop": (I.resume_fetch_after_stop, Q.RESUME_FETCH_AFTER_STOP_SQL),
     "dedupe_responses": (I.dedupe_responses, Q.DEDUPE_RESPONSES_SQL),
     "activity_changes": (U.activity_changes, Q.ACTIVITY_CHANGES_SQL),
+    "attach_activity": (P.attach_activity, Q.ATTACH_ACTIVITY_SQL),
+    "project_samples": (P.project_samples, Q.PROJECT_SAMPLES_SQL),
+    "strip_qualifiers": (P.strip_qualifiers_view, Q.STRIP_QUALIFIERS_SQL),
+    "parse_values": (P.parse_values_view, Q.PARSE_VALUES_SQL),
+    "parse_dates": (P.parse_dates_view, Q.PARSE_DATES_SQL),
+    "site_samples": (P.site_samples, Q.SITE_SAMPLES_SQL),
+    "sort_samples": (P.sort_samples, Q.SORT_SAMPLES_SQL),
+    "unparseable_values": (P.unparseable_values, Q.UNPARSEABLE_VALUES_SQL),
+    "characteristic_inventory": (P.characteristic_inventory, Q.CHARACTERISTIC_INVENTORY_SQL),
+    "orphan_samples": (P.orphan_samples, Q.ORPHAN_SAMPLES_SQL),
+    "round_geomean": (P.round_geomean, Q.ROUND_GEOMEAN_SQL),
+    "geomean_vs_precomputed": (G.geomean_vs_precomputed, Q.GEOMEAN_VS_PRECOMPUTED_SQL),
 }
 
 
@@ -97,3 +109,18 @@ def test_simple_queries_match_sql(spark, data_root, name):
     got = normalise(tuple(r) for r in plan(spark, folder).collect())
     expected = normalise(duck_for(folder).execute(sql).fetchall())
     assert got == expected
+
+
+def test_scoped_scan_matches_sql(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    got = sorted((r.ActivityIdentifier, r.StartDate) for r in P.scoped_scan(spark, folder).collect())
+    rows = duck_for(folder).execute(Q.SCOPED_SCAN_SQL).fetchall()
+    assert got == sorted((r[0], r[4]) for r in rows)
+
+
+def test_sort_samples_order(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    sites = [r.site for r in P.sort_samples(spark, folder).collect()]
+    present = [s for s in sites if s is not None]
+    assert present == sorted(present, key=lambda s: s.encode())
+    assert sites[len(present):] == [None] * (len(sites) - len(present))
