@@ -40,15 +40,18 @@ def build_session(master: str | None = None, app_name: str = "riffle", **conf: s
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it
-    is unset (a local session, as in tests) a fresh temporary folder is
-    created and registered.
+    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only a local
+    session (``local[...]`` master, as in tests) without that setting gets a
+    fresh temporary folder; on a cluster a machine-local folder would not be
+    shared by the executors, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = sc.getConf().get(CHECKPOINT_CONF, None)
+    if configured is None and not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
     folder = configured or tempfile.mkdtemp(prefix="riffle-checkpoint-")
     sc.setCheckpointDir(folder)
     return sc._jsc.sc().getCheckpointDir().get()
