@@ -100,6 +100,7 @@ def window_summary(
     days: int = C.WINDOW_DAYS,
     top: int = C.WINDOW_SAMPLES,
     grid_dates: DataFrame | None = None,
+    min_rows: int = 1,
 ) -> DataFrame:
     """Per grid cell: n rows, k sampled days, null count and the window's days.
 
@@ -120,6 +121,10 @@ def window_summary(
 
     ``grid_dates`` (a ``date`` column) replaces the evaluation dates derived
     from ``samples``; use it to recompute a subset of sites on the full grid.
+
+    ``n`` is computed for every cell with one pass over the frame; the day
+    list, ``k`` and ``n_null`` only for cells with at least ``min_rows`` rows
+    (null otherwise), since most cells of a sparse grid need nothing more.
     """
     daily = daily_profile(samples, top).withColumn("day", F.unix_date("date"))
     frame = Window.partitionBy("site").orderBy("day").rangeBetween(-(days - 1), 0)
@@ -153,15 +158,30 @@ def window_summary(
         .where("is_cell")
     )
     lower = F.col("day") - (days - 1)
-    in_window = F.filter(F.coalesce("recent", F.array()), lambda e: e["day"] >= lower)
-    return cells.select(
+    recent = F.coalesce("recent", F.array())
+    rows_in_window = F.aggregate(
+        recent,
+        F.lit(0).cast("long"),
+        lambda acc, e: acc + F.when(e["day"] >= lower, e["n"]).otherwise(F.lit(0).cast("long")),
+    )
+    listed = cells.select(
         "site",
-        F.date_from_unix_date("day").alias("date"),
-        F.sort_array(in_window, asc=False).alias("days_desc"),
+        "day",
+        recent.alias("recent"),
+        F.coalesce(rows_in_window, F.lit(0).cast("long")).alias("n"),
     ).select(
+        "site",
+        F.date_from_unix_date("day").alias("date"),
+        "n",
+        F.when(
+            F.col("n") >= min_rows,
+            F.sort_array(F.filter("recent", lambda e: e["day"] >= lower), asc=False),
+        ).alias("days_desc"),
+    )
+    return listed.select(
         "site",
         "date",
-        F.aggregate("days_desc", F.lit(0).cast("long"), lambda acc, e: acc + e["n"]).alias("n"),
+        "n",
         F.size("days_desc").alias("k"),
         F.aggregate("days_desc", F.lit(0).cast("long"), lambda acc, e: acc + e["n_null"]).alias("n_null"),
         "days_desc",
@@ -228,7 +248,7 @@ def rolling_geomean(
     Input: samples (site, date, value).  Output: (site, date, gmean, status),
     one row per site x sampled date (or x ``grid_dates`` when given).
     """
-    return window_summary(samples, days, keep, grid_dates).transform(
+    return window_summary(samples, days, keep, grid_dates, min_rows=keep).transform(
         lambda s: status_and_mean(s, keep, digits)
     )
 
@@ -262,7 +282,8 @@ def window_members(samples: DataFrame, days: int = C.WINDOW_DAYS) -> DataFrame:
 
 def trailing_count(samples: DataFrame, days: int = C.WINDOW_DAYS) -> DataFrame:
     """Sample rows (repeats and null values included) in each cell's window."""
-    return window_summary(samples, days).select("site", "date", F.col("n").alias("n_samples"))
+    summary = window_summary(samples, days, min_rows=2**31 - 1)
+    return summary.select("site", "date", F.col("n").alias("n_samples"))
 
 
 def sample_sufficiency(counts: DataFrame, keep: int = C.WINDOW_SAMPLES) -> DataFrame:
