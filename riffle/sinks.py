@@ -65,8 +65,19 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Delimited text with a header line per file, replacing the folder's
-    previous export (the caller asked for an overwrite of ``path``)."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    previous export (the caller asked for an overwrite of ``path``).
+
+    Text is written exactly: Spark's CSV writer trims blanks around values by
+    default, which would change ids that carry a trailing blank.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
