@@ -42,13 +42,15 @@ def rolling_geomean_enterococcus(spark: SparkSession, folder: str) -> DataFrame:
 def append_geomeans(spark: SparkSession, folder: str, site: str = BEACH_SITE) -> DataFrame:
     """Means computed in two batches -- one site, then all others -- and unioned.
 
-    Both batches share the grid of all sites' dates; the union has a fixed
-    schema and no duplicate cells.
+    Each batch runs the rolling mean on its own sites' samples but on the
+    shared grid of dates from all sites, so the union has exactly the rows of
+    a single computation, with a fixed schema and no duplicate cells.  This
+    is also how a site far larger than the others can be processed apart.
     """
     samples = prepared_samples(spark, folder)
-    means = W.rolling_geomean(samples)
-    one = means.where(F.col("site") == F.lit(site))
-    rest = means.where(F.col("site") != F.lit(site))
+    dates = W.sample_dates(W._keyed(samples))
+    one = W.rolling_geomean(samples.where(F.col("site") == F.lit(site)), grid_dates=dates)
+    rest = W.rolling_geomean(samples.where(F.col("site") != F.lit(site)), grid_dates=dates)
     return one.unionByName(rest)
 
 

@@ -124,3 +124,10 @@ def test_sort_samples_order(spark, data_root):
     present = [s for s in sites if s is not None]
     assert present == sorted(present, key=lambda s: s.encode())
     assert sites[len(present):] == [None] * (len(sites) - len(present))
+
+
+def test_append_geomeans_equals_single_computation(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    got = normalise(tuple(r) for r in G.append_geomeans(spark, folder).collect())
+    assert got == normalise(tuple(r) for r in G.rolling_geomean(spark, folder).collect())
+    assert len(got) == len({(r[0], r[1]) for r in got})
