@@ -1,7 +1,8 @@
 """Writing tables: atomic versioned publication and plain exports.
 
 ``publish_table`` never overwrites in place.  Each run writes a new version
-folder ``<path>/v=<stamp>-<id>``; Spark's job commit leaves ``_SUCCESS`` in it
+folder ``<path>/v=<number>-<id>``, numbered above every existing version
+(nanosecond clock, 20 digits); Spark's job commit leaves ``_SUCCESS`` in it
 only when every task has finished.  Readers take the newest version that has
 ``_SUCCESS``, so a stopped run is invisible and a rerun simply publishes the
 next complete version: the table is replaced atomically, with nothing deleted.
@@ -24,18 +25,27 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
-def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+def _versions(spark: SparkSession, path: str, complete_only: bool) -> list[tuple[int, str]]:
     fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
     jvm = spark._jvm
-    names = []
+    found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(status.getPath().toString())
-    return sorted(names)
+        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
+            continue
+        number = name[len(VERSION_PREFIX):].split("-", 1)[0]
+        if not number.isdigit():
+            continue
+        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        found.append((int(number), status.getPath().toString()))
+    return sorted(found)
+
+
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    return [folder for _, folder in _versions(spark, path, complete_only=True)]
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
@@ -46,8 +56,9 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
     """Write ``df`` as a new complete version of the table at ``path``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    folder = f"{path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:12]}"
+    existing = _versions(df.sparkSession, path, complete_only=False)
+    number = max([time.time_ns()] + [n + 1 for n, _ in existing])
+    folder = f"{path.rstrip('/')}/{VERSION_PREFIX}{number:020d}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

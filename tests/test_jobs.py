@@ -69,7 +69,8 @@ def test_unfinished_version_is_invisible(spark, scratch):
     table = os.path.join(scratch, "t")
     publish_table(spark.range(3), table)
     # A version folder without a commit marker, as a stopped run leaves it.
-    os.makedirs(os.path.join(table, "v=99999999T999999-unfinished"))
+    os.makedirs(os.path.join(table, "v=99999999999999999999-unfinished"))
     assert read_published(spark, table).count() == 3
-    publish_table(spark.range(5).withColumn("x", F.lit(1)), table)
-    assert read_published(spark, table).count() == 5
+    for size in (5, 7, 2):
+        publish_table(spark.range(size).withColumn("x", F.lit(1)), table)
+        assert read_published(spark, table).count() == size
