@@ -459,3 +459,23 @@ GEOMEAN_VS_PRECOMPUTED_SQL = (
     "SELECT l.ActivityIdentifier, l.site, l.date, l.lab_gmean, g.gmean, g.status, l.lab_gmean - g.gmean AS difference "
     "FROM lab l LEFT JOIN g ON g.site = l.site AND g.date = l.date"
 )
+
+
+FLATTEN_RESULTS_SQL = (
+    "SELECT a.ActivityIdentifier, a.OrganizationIdentifier, a.MonitoringLocationIdentifier, a.ActivityTypeCode, "
+    "a.StartDate, a.StartTime, CAST(a.LastChangeDate AS TIMESTAMP) AS LastChangeDate, CAST(u.i AS INT) AS result_no, "
+    "u.r.CharacteristicName, u.r.StatisticalBaseCode, u.r.ResultValue, u.r.ResultMeasureUnit, "
+    "u.r.ResultDetectionCondition, u.r.ResultStatusIdentifier, u.r.ResultComment "
+    "FROM activities a, LATERAL (SELECT UNNEST(a.Results) AS r, generate_subscripts(a.Results, 1) AS i) AS u"
+)
+
+ALIGN_RESULTS_SQL = (
+    "SELECT 'stored' AS source, ActivityIdentifier, result_no, CharacteristicName, StatisticalBaseCode, ResultValue, "
+    "ResultMeasureUnit, ResultDetectionCondition, ResultStatusIdentifier, ResultComment FROM (" + UNNEST_RESULTS_SQL + ") "
+    "UNION ALL "
+    "SELECT 'response', e.a->>'ActivityIdentifier', CAST(x.i AS INT), x.r->>'CharacteristicName', "
+    "x.r->>'StatisticalBaseCode', x.r->>'ResultValue', x.r->>'ResultMeasureUnit', x.r->>'ResultDetectionCondition', "
+    "x.r->>'ResultStatusIdentifier', x.r->>'ResultComment' FROM (" + _ELEMENTS + ") e, "
+    "LATERAL (SELECT UNNEST(CAST(e.a->'Results' AS JSON[])) AS r, "
+    "generate_subscripts(CAST(e.a->'Results' AS JSON[]), 1) AS i) AS x"
+)

@@ -80,6 +80,8 @@ SIMPLE = {
     "resume_fetch_after_stop": (I.resume_fetch_after_stop, Q.RESUME_FETCH_AFTER_STOP_SQL),
     "dedupe_responses": (I.dedupe_responses, Q.DEDUPE_RESPONSES_SQL),
     "activity_changes": (U.activity_changes, Q.ACTIVITY_CHANGES_SQL),
+    "flatten_results": (P.flatten_results_view, Q.FLATTEN_RESULTS_SQL),
+    "align_results": (I.align_results, Q.ALIGN_RESULTS_SQL),
     "attach_activity": (P.attach_activity, Q.ATTACH_ACTIVITY_SQL),
     "project_samples": (P.project_samples, Q.PROJECT_SAMPLES_SQL),
     "strip_qualifiers": (P.strip_qualifiers_view, Q.STRIP_QUALIFIERS_SQL),
