@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.operators import results as R
-from riffle.schemas import ACTIVITY_COLUMNS, RESULT_FIELDS
+from riffle.schemas import RESULT_FIELDS
 from riffle.sinks import publish_table, read_published
 from riffle.sources import responses as RS
 from riffle.sources.tables import read_activities, read_requests, read_responses

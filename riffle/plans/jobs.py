@@ -85,9 +85,5 @@ def publish_series(spark: SparkSession, folder: str, output: str | None = None)
 def flatten_results(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the flat results table: activity columns next to result fields."""
     output = output or default_output(spark, "flatten_results")
-    publish_table(flatten_results_frame(spark, folder), output)
+    publish_table(R.flatten_results(read_activities(spark, folder)), output)
     return read_published(spark, output)
-
-
-def flatten_results_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return R.flatten_results(read_activities(spark, folder))
