@@ -447,7 +447,8 @@ ORPHAN_SAMPLES_SQL = _over_samples(
 ROUND_GEOMEAN_SQL = "SELECT site, year, round(gmean, 1) AS gmean FROM (" + GEOMETRIC_MEAN_SQL + ")"
 
 SCOPED_SCAN_SQL = (
-    "SELECT * FROM activities WHERE OrganizationIdentifier = 'LWB' AND MonitoringLocationIdentifier IN ('LWB-LK-BEACH1') "
+    "SELECT ActivityIdentifier, OrganizationIdentifier, MonitoringLocationIdentifier, ActivityTypeCode, StartDate, "
+    "StartTime, CAST(LastChangeDate AS TIMESTAMP) AS LastChangeDate, Results FROM activities WHERE OrganizationIdentifier = 'LWB' AND MonitoringLocationIdentifier IN ('LWB-LK-BEACH1') "
     "AND " + _date("StartDate") + " BETWEEN DATE '2021-10-01' AND DATE '2023-09-30'"
 )
 
