@@ -480,3 +480,55 @@ ALIGN_RESULTS_SQL = (
     "LATERAL (SELECT UNNEST(CAST(e.a->'Results' AS JSON[])) AS r, "
     "generate_subscripts(CAST(e.a->'Results' AS JSON[]), 1) AS i) AS x"
 )
+
+
+# Stored activities with re-fetched versions merged in: the newest
+# LastChangeDate wins (nulls lose), then a response over a stored row, then
+# the later arrival, then the larger response id.
+_RESULT_TYPE = (
+    '[{"CharacteristicName":"VARCHAR","StatisticalBaseCode":"VARCHAR","ResultValue":"VARCHAR",'
+    '"ResultMeasureUnit":"VARCHAR","ResultDetectionCondition":"VARCHAR","ResultStatusIdentifier":"VARCHAR",'
+    '"ResultComment":"VARCHAR"}]'
+)
+
+MERGED_ACTIVITIES_CTE = (
+    "merged AS (SELECT unnest(v) FROM (SELECT arg_max(row, prec) AS v FROM ("
+    "SELECT ActivityIdentifier AS id, struct_pack(ActivityIdentifier, OrganizationIdentifier, MonitoringLocationIdentifier, "
+    "ActivityTypeCode, StartDate, StartTime, LastChangeDate := CAST(LastChangeDate AS TIMESTAMP), Results) AS row, "
+    "(LastChangeDate IS NOT NULL, CAST(LastChangeDate AS TIMESTAMP), 0, NULL::TIMESTAMP, NULL::BIGINT) AS prec "
+    "FROM activities WHERE ActivityIdentifier IS NOT NULL "
+    "UNION ALL "
+    "SELECT a->>'ActivityIdentifier', struct_pack(ActivityIdentifier := a->>'ActivityIdentifier', "
+    "OrganizationIdentifier := a->>'OrganizationIdentifier', MonitoringLocationIdentifier := a->>'MonitoringLocationIdentifier', "
+    "ActivityTypeCode := a->>'ActivityTypeCode', StartDate := a->>'StartDate', StartTime := a->>'StartTime', "
+    "LastChangeDate := try_strptime(a->>'LastChangeDate', '%Y-%m-%dT%H:%M:%S'), "
+    "Results := json_transform(a->'Results', '" + _RESULT_TYPE + "')), "
+    "(try_strptime(a->>'LastChangeDate', '%Y-%m-%dT%H:%M:%S') IS NOT NULL, "
+    "try_strptime(a->>'LastChangeDate', '%Y-%m-%dT%H:%M:%S'), 1, CAST(received_at AS TIMESTAMP), response_id) "
+    "FROM (" + _ELEMENTS + ") WHERE a->>'ActivityIdentifier' IS NOT NULL"
+    ") GROUP BY id))"
+)
+
+PUBLISH_GEOMEANS_SQL = (
+    "WITH " + MERGED_ACTIVITIES_CTE + ", g AS ("
+    + ROLLING_GEOMEAN_SQL.replace("FROM activities a, UNNEST(a.Results)", "FROM merged a, UNNEST(a.Results)")
+    + ") SELECT site, date, gmean, status, gmean > 126 AS exceeds FROM g"
+)
+
+GEOMEAN_CHANGE_LOG_SQL = (
+    "WITH " + MERGED_ACTIVITIES_CTE + ", "
+    "o AS (" + ROLLING_GEOMEAN_SQL + "), "
+    "n AS (" + ROLLING_GEOMEAN_SQL.replace("FROM activities a, UNNEST(a.Results)", "FROM merged a, UNNEST(a.Results)") + ") "
+    "SELECT coalesce(o.site, n.site) AS site, coalesce(o.date, n.date) AS date, o.gmean AS old_gmean, o.status AS old_status, "
+    "n.gmean AS new_gmean, n.status AS new_status FROM o FULL OUTER JOIN n ON o.site = n.site AND o.date = n.date "
+    "WHERE o.status IS NULL OR n.status IS NULL OR o.gmean IS DISTINCT FROM n.gmean OR o.status IS DISTINCT FROM n.status"
+)
+
+STREAM_DAILY_COUNTS_SQL = _over_samples(
+    "SELECT site, date, count(*) AS n_samples, count(*) - count(value) AS n_null_value FROM samples "
+    "WHERE site IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2"
+)
+
+STREAM_EXCEEDANCE_ALERTS_SQL = _over_means("SELECT site, date, gmean FROM g WHERE gmean > 126")
+
+STREAM_ROLLING_GEOMEAN_SQL = PUBLISH_GEOMEANS_SQL

@@ -82,6 +82,8 @@ SIMPLE = {
     "activity_changes": (U.activity_changes, Q.ACTIVITY_CHANGES_SQL),
     "flatten_results": (P.flatten_results_view, Q.FLATTEN_RESULTS_SQL),
     "align_results": (I.align_results, Q.ALIGN_RESULTS_SQL),
+    "publish_geomeans": (U.publish_geomeans, Q.PUBLISH_GEOMEANS_SQL),
+    "geomean_change_log": (U.geomean_change_log, Q.GEOMEAN_CHANGE_LOG_SQL),
     "attach_activity": (P.attach_activity, Q.ATTACH_ACTIVITY_SQL),
     "project_samples": (P.project_samples, Q.PROJECT_SAMPLES_SQL),
     "strip_qualifiers": (P.strip_qualifiers_view, Q.STRIP_QUALIFIERS_SQL),
