@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from riffle.llm.components import connected_components
 from riffle.llm.textarrays import find_words, map_batches, mix, shingle_sets
+from riffle.llm.filters import texts_of
 from riffle.llm.storage import stored
 from riffle.sources.tables import read_table
 
@@ -99,7 +100,8 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, shingle_words: int, similar
                 keep.append(bool(both) and 100 * both >= percent * (len(x) + len(y) - both))
         return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    pairs = stored(pairs)
+    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b"))))
     return (
         pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
         .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")

@@ -1,6 +1,7 @@
 """Toxicity scores learned from confirmed toxic documents and unlabelled text.
 
-The classifier is a logistic model over the presence of words.  It minimises
+The classifier is a logistic model over the presence of words and of word
+beginnings of four and five bytes, which inflected forms share.  It minimises
 the non-negative positive-unlabelled risk: with class prior p, the loss of
 toxic examples as toxic, weighted by p, plus the loss of unlabelled text as
 harmless less the part of it that the toxic texts among the unlabelled account
@@ -10,34 +11,48 @@ step goes the other way instead of fitting it further.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.llm.quality_classifier import fold
-from riffle.llm.textarrays import ALPHANUMERIC, find_words, map_batches
+from riffle.llm.textarrays import ALPHANUMERIC, Words, find_words, map_batches, mix
 from riffle.sources.tables import read_table
 
 #: Toxic and unlabelled documents that are learned from at most.
 POSITIVES = 2000
 UNLABELLED = 6000
-#: Words kept as features, and the least number of toxic examples that hold each.
+BEGINNINGS = (4, 5)
+#: Words and beginnings kept as features, and the least number of toxic examples that hold each.
 FEATURES = 1000
 LEAST_EXAMPLES = 3
 #: Standard errors by which a word's share of toxic texts has to exceed its share of unlabelled ones.
-LEAST_APART = 4.0
+LEAST_APART = 6.0
+
+
+def marks(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(hashes, text of each) of the words and of their beginnings."""
+    text = words.text_of_word()
+    yield words.hashes, text
+    for n in BEGINNINGS:
+        long = np.flatnonzero(words.end - words.start >= n)
+        code = np.full(len(long), n, np.uint64)
+        for j in range(n):
+            code = (code << np.uint64(8)) | words.data[words.start[long] + j]
+        yield mix(code), text[long]
 
 
 def word_sets(docs: DataFrame) -> DataFrame:
-    """The sorted distinct word hashes of each text, as bytes."""
+    """The sorted distinct hashes of each text's words and beginnings, as bytes."""
 
     def collect(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [
-            np.unique(w.hashes[lo:hi]).tobytes()
-            for w in find_words(batch["text"], ALPHANUMERIC)
-            for lo, hi in zip(w.bounds[:-1], w.bounds[1:])
-        ]
+        sets = []
+        for found in find_words(batch["text"], ALPHANUMERIC):
+            kinds = [(h, np.searchsorted(text, np.arange(len(found) + 1))) for h, text in marks(found)]
+            sets += [np.unique(np.concatenate([h[at[i] : at[i + 1]] for h, at in kinds])).tobytes() for i in range(len(found))]
         return pa.RecordBatch.from_arrays([pa.array(sets, pa.binary())], ["words"])
 
     return docs.select("text").mapInArrow(map_batches(collect), "words binary")
@@ -106,13 +121,17 @@ def score_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled: DataFrame,
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores = []
         for found in find_words(batch["text"], ALPHANUMERIC):
-            at = np.flatnonzero(maybe[found.hashes & np.uint64(0xFFFF)])
-            place = np.searchsorted(words, found.hashes[at])
-            place[place == len(words)] = 0
-            hit = words[place] == found.hashes[at] if len(words) else np.zeros(0, bool)
-            text = np.searchsorted(found.bounds, at[hit], "right") - 1
-            once = np.unique(text * max(1, len(words)) + place[hit])
-            total = np.bincount(once // max(1, len(words)), weights[once % max(1, len(words))] if len(once) else None, len(found))
+            pairs = []
+            for hashes, text in marks(found):
+                at = np.flatnonzero(maybe[hashes & np.uint64(0xFFFF)])
+                place = np.minimum(np.searchsorted(words, hashes[at]), len(words) - 1)
+                hit = words[place] == hashes[at] if len(words) else np.zeros(0, bool)
+                pairs.append(text[at[hit]] * len(words) + place[hit])
+            once = np.unique(np.concatenate(pairs))
+            if len(once):
+                total = np.bincount(once // len(words), weights[once % len(words)], len(found))
+            else:
+                total = np.zeros(len(found))
             scores.append(1 / (1 + np.exp(-(total + constant))))
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.concatenate(scores))], ["doc_id", "score"])
 
