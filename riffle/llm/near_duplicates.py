@@ -29,12 +29,13 @@ from riffle.llm.filters import texts_of
 from riffle.llm.storage import stored
 from riffle.sources.tables import read_table
 
-COORDINATES = 128
+COORDINATES = 256
 POSTED = 32
 #: Of pairs of sets with similarity 0.8, about 1 in 10,000 agrees in fewer of the posted coordinates.
 MIN_POSTED = 16
-#: Such a pair agrees in fewer of all coordinates than ``similarity - MARGIN`` about once in 2,000 times.
-MARGIN = 0.12
+#: Signatures keep one bit per coordinate, so sets of similarity s differ in (1 - s) / 2 of the bits.
+#: Pairs may differ in this many standard deviations more; about 1 in 5,000 does.
+DEVIATIONS = 3.6
 #: Rounds in which members meet random members of their lists, and how many of them.
 ROUNDS = 1
 HEADS = 4
@@ -44,8 +45,8 @@ ROWS_AT_ONCE = 256
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, set_key (equal for equal sets), postings and signature.
 
-    Each value of a signature, and each posting, stands for a coordinate and
-    its minimum.  A text without words has a null set_key and empty arrays.
+    A posting stands for a coordinate and its minimum, a signature is one bit of
+    each minimum.  A text without words has a null set_key and empty arrays.
     """
     multipliers = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
     tags = mix(multipliers)
@@ -73,13 +74,13 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 pa.array(sizes, pa.int64()),
                 pa.array(keys, pa.binary()),
                 lists(values[:, :POSTED].view(np.int64)),
-                lists(values.astype(np.uint32).view(np.int32)),
+                lists(np.packbits((values & np.uint64(1)).astype(bool), axis=1).view(np.int64)),
             ],
             ["doc_id", "n_shingles", "set_key", "postings", "signature"],
         )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        map_batches(sign), "doc_id long, n_shingles long, set_key binary, postings array<long>, signature array<int>"
+        map_batches(sign), "doc_id long, n_shingles long, set_key binary, postings array<long>, signature array<long>"
     )
 
 
@@ -134,9 +135,10 @@ def pairs_with_random_heads(apart: DataFrame, seed: int) -> DataFrame:
 
 def enough_collisions(similarity: float) -> Column:
     """Whether sizes and signatures of the sides a and b allow for the similarity."""
-    return (F.least("size_a", "size_b") >= (similarity - 1e-9) * F.greatest("size_a", "size_b")) & (
-        F.size(F.array_intersect("signature_a", "signature_b")) >= round((similarity - MARGIN) * COORDINATES)
-    )
+    expected = (1 - similarity) / 2
+    most = COORDINATES * expected + DEVIATIONS * (COORDINATES * expected * (1 - expected)) ** 0.5
+    differing = [F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(COORDINATES // 64)]
+    return (F.least("size_a", "size_b") >= (similarity - 1e-9) * F.greatest("size_a", "size_b")) & (sum(differing[1:], differing[0]) <= int(most))
 
 
 def on_side(table: DataFrame, side: str) -> DataFrame:
@@ -147,14 +149,14 @@ def pairs_across_components(apart: DataFrame, classes: DataFrame, similarity: fl
     """The promising pairs of members of one list in different components, each from one list only."""
     own = apart.groupBy("id").agg(F.sort_array(F.collect_set("posting")).alias("lists"))
     members = apart.join(own.join(classes.select("id", "size", "signature"), "id"), "id")
-    present = apart.select("posting", "component").distinct()
-    one, two = on_side(members, "a"), on_side(members, "b")
+    promising = (
+        F.expr("posting_a = posting_b and component_a < component_b")
+        & enough_collisions(similarity)
+        & (F.element_at(F.array_intersect("lists_a", "lists_b"), 1) == F.col("posting_a"))
+    )
     return (
-        on_side(present, "a")
-        .join(on_side(present, "b"), F.expr("posting_a = posting_b and component_a < component_b"))
-        .join(one, ["posting_a", "component_a"])
-        .join(two, ["posting_b", "component_b"])
-        .where((F.element_at(F.array_intersect("lists_a", "lists_b"), 1) == F.col("posting_a")) & enough_collisions(similarity))
+        on_side(members, "a")
+        .join(on_side(members, "b"), promising)
         .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
     )
 
