@@ -29,13 +29,13 @@ from riffle.llm.filters import texts_of
 from riffle.llm.storage import stored
 from riffle.sources.tables import read_table
 
-COORDINATES = 256
+COORDINATES = 768
 POSTED = 32
 #: Of pairs of sets with similarity 0.8, about 1 in 10,000 agrees in fewer of the posted coordinates.
 MIN_POSTED = 16
 #: Signatures keep one bit per coordinate, so sets of similarity s differ in (1 - s) / 2 of the bits.
-#: Pairs may differ in this many standard deviations more; about 1 in 5,000 does.
-DEVIATIONS = 3.6
+#: Pairs may differ in this many standard deviations more; about 1 in 2,000 does.
+DEVIATIONS = 3.3
 #: Rounds in which members meet random members of their lists, and how many of them.
 ROUNDS = 1
 HEADS = 4
@@ -58,7 +58,9 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 sizes.append(len(values))
                 if len(values):
                     keys.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
-                    least.append((values[None, :] * multipliers[:, None]).min(axis=1))
+                    # In slices, so that a long text takes no more memory than a short one.
+                    slices = [(values[None, i : i + 512] * multipliers[:, None]).min(axis=1) for i in range(0, len(values), 512)]
+                    least.append(np.minimum.reduce(slices))
                 else:
                     keys.append(None)
         filled = np.array([k is not None for k in keys])
