@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riffle.session import materialize
+
 
 def global_rank(df: DataFrame, key: Column, name: str = "rank") -> DataFrame:
     """Add a 1-based position of each row in ascending ``key`` order.
@@ -14,10 +16,9 @@ def global_rank(df: DataFrame, key: Column, name: str = "rank") -> DataFrame:
     partition, broadcast) gives every partition its offset.  Keys must be
     unique for the positions to be repeatable.
     """
-    ranged = df.withColumn("_key", key).repartitionByRange("_key").sortWithinPartitions("_key")
-    local = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy("_key"))
-    )
+    ranged = df.withColumn("_key", key).repartitionByRange("_key").withColumn("_part", F.spark_partition_id())
+    # Range boundaries are sampled anew on every run, so both uses below need the same copy.
+    local = materialize(ranged).withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy("_key")))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

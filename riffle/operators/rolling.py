@@ -85,14 +85,14 @@ def site_date_grid(samples: DataFrame) -> DataFrame:
     execution broadcasts it once its measured size is under the broadcast
     threshold and otherwise falls back to a partitioned product.
     """
-    keyed = _keyed(samples)
-    return sample_sites(keyed).join(sample_dates(keyed), how="cross")
+    return _grid(samples)
 
 
-def _grid_from_daily(daily: DataFrame, grid_dates: DataFrame | None = None) -> DataFrame:
-    sites = daily.select("site").distinct()
-    dates = daily.select("date").distinct() if grid_dates is None else grid_dates.select("date")
-    return sites.join(dates, how="cross")
+def _grid(samples: DataFrame, grid_dates: DataFrame | None = None) -> DataFrame:
+    """Sites and dates are taken separately: a date sampled only at an unnamed
+    site, and a site without a readable date, are both part of the grid."""
+    dates = sample_dates(samples) if grid_dates is None else grid_dates.select("date")
+    return sample_sites(samples).join(dates, how="cross")
 
 
 def window_summary(
@@ -135,7 +135,7 @@ def window_summary(
         F.lit(False).alias("is_cell"),
         F.collect_list(entry).over(frame).alias("recent"),
     )
-    grid = _grid_from_daily(daily, grid_dates).select(
+    grid = _grid(samples, grid_dates).select(
         "site",
         F.unix_date("date").alias("day"),
         F.lit(True).alias("is_cell"),
@@ -270,7 +270,7 @@ def window_members(samples: DataFrame, days: int = C.WINDOW_DAYS) -> DataFrame:
     broadcast by adaptive execution) keeps the grid dates.  No cross product.
     """
     keyed = _keyed(samples)
-    dates = sample_dates(keyed).withColumnRenamed("date", "eval_date")
+    dates = sample_dates(samples).withColumnRenamed("date", "eval_date")
     fanned = keyed.select(
         "site",
         F.explode(F.sequence(F.col("date"), F.date_add("date", days - 1))).alias("eval_date"),
@@ -296,7 +296,7 @@ def sample_sufficiency(counts: DataFrame, keep: int = C.WINDOW_SAMPLES) -> DataF
 
 
 def remove_one_duplicate(members: DataFrame, keep: int = C.WINDOW_SAMPLES) -> DataFrame:
-    """One trimming step on every window of more than ``keep`` rows.
+    """One trimming step on every window of more than ``keep`` rows; smaller windows are left out.
 
     The chosen date is the window's earliest date with two or more rows; one
     row with the lowest value on it is removed.  A window is unchanged when no
@@ -310,19 +310,23 @@ def remove_one_duplicate(members: DataFrame, keep: int = C.WINDOW_SAMPLES) -> Da
         F.count_if(F.col("value").isNull()).alias("c_null"),
         F.min("value").alias("low"),
     )
-    chosen = (
+    windows = (
         per_day.groupBy(*cell)
         .agg(
             F.sum("c").alias("n"),
             F.min(F.when(F.col("c") >= 2, F.struct("date", "c_null", "low"))).alias("pick"),
         )
-        .where((F.col("n") > keep) & F.col("pick").isNotNull() & (F.col("pick.c_null") == 0))
-        .select(*cell, F.col("pick.date").alias("date"), F.col("pick.low").alias("value"), F.lit(1).alias("drop"))
+        .where(F.col("n") > keep)
+        .select(*cell, "pick")
+    )
+    chosen = F.coalesce(
+        (F.col("pick.c_null") == 0) & (F.col("pick.date") == F.col("date")) & (F.col("pick.low") == F.col("value")),
+        F.lit(False),
     )
     rows = members.groupBy(*cell, "date", "value").agg(F.count(F.lit(1)).alias("copies"))
     kept = (
-        rows.join(chosen, [*cell, "date", "value"], "left")
-        .select(*cell, "date", "value", (F.col("copies") - F.coalesce("drop", F.lit(0))).alias("copies"))
+        rows.join(windows, cell)
+        .select(*cell, "date", "value", (F.col("copies") - chosen.cast("int")).alias("copies"))
         .where(F.col("copies") > 0)
     )
     return kept.select(

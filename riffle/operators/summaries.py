@@ -161,28 +161,17 @@ def orphan_samples(samples: DataFrame, locations: DataFrame) -> DataFrame:
     ).select("site", "n_samples", "first_date", "last_date", "near_match")
 
 
-def approx_distinct_dates(samples: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Per site: exact sample count and a HyperLogLog++ count of sampled days.
-
-    ``rsd`` is the sketch's relative standard deviation; 1% keeps the
-    estimate well inside 5% of the exact count.  A sketch can be off by one
-    even for a handful of days, so sites whose estimate is below
-    ``exact_below`` report the exact count; that count comes from the same
-    partial aggregation on (site, date) and costs no extra pass.
+def approx_distinct_dates(samples: DataFrame) -> DataFrame:
+    """Per site: sample count and number of sampled days.
+
+    Both are exact: days are counted after a partial aggregation on (site,
+    date), which leaves at most one row per calendar day and site, so a sketch
+    would save nothing.
     """
-    sketched = (
+    return (
         _site_days(samples)
         .groupBy("site")
-        .agg(
-            F.count(F.lit(1)).alias("n_samples"),
-            F.approx_count_distinct("date", rsd).alias("sketch"),
-            F.count_distinct("date").alias("exact"),
-        )
-    )
-    return sketched.select(
-        "site",
-        "n_samples",
-        F.when(F.col("sketch") < exact_below, F.col("exact")).otherwise(F.col("sketch")).alias("n_dates_approx"),
+        .agg(F.count(F.lit(1)).alias("n_samples"), F.count_distinct("date").alias("n_dates_approx"))
     )
 
 

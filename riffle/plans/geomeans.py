@@ -48,7 +48,7 @@ def append_geomeans(spark: SparkSession, folder: str, site: str = BEACH_SITE) ->
     is also how a site far larger than the others can be processed apart.
     """
     samples = prepared_samples(spark, folder)
-    dates = W.sample_dates(W._keyed(samples))
+    dates = W.sample_dates(samples)
     one = W.rolling_geomean(samples.where(F.col("site") == F.lit(site)), grid_dates=dates)
     rest = W.rolling_geomean(samples.where(F.col("site") != F.lit(site)), grid_dates=dates)
     return one.unionByName(rest)

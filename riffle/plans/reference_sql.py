@@ -44,7 +44,7 @@ CLEAN_SAMPLES_SQL = "WITH " + CLEAN_SAMPLES_CTE.replace("{analyte}", "Escherichi
 # survivors = first five by (is the day's maximum desc, date desc, value desc).
 ROLLING_GEOMEAN_TEMPLATE = "WITH " + CLEAN_SAMPLES_CTE + r""",
 keyed AS (SELECT * FROM samples WHERE site IS NOT NULL AND date IS NOT NULL),
-grid AS (SELECT s.site, d.date FROM (SELECT DISTINCT site FROM keyed) s, (SELECT DISTINCT date FROM keyed) d),
+grid AS (SELECT s.site, d.date FROM (SELECT DISTINCT site FROM samples WHERE site IS NOT NULL) s, (SELECT DISTINCT date FROM samples WHERE date IS NOT NULL) d),
 members AS (
   SELECT g.site, g.date AS eval_date, k.date, k.value
   FROM grid g JOIN keyed k ON k.site = g.site AND k.date > g.date - 30 AND k.date <= g.date
@@ -200,8 +200,8 @@ LOWEST_DUPLICATE_SQL = _over_samples(
 )
 
 SITE_DATE_GRID_SQL = _over_samples(
-    ", k AS (SELECT * FROM samples WHERE site IS NOT NULL AND date IS NOT NULL) "
-    "SELECT s.site, d.date FROM (SELECT DISTINCT site FROM k) s, (SELECT DISTINCT date FROM k) d"
+    " SELECT s.site, d.date FROM (SELECT DISTINCT site FROM samples WHERE site IS NOT NULL) s, "
+    "(SELECT DISTINCT date FROM samples WHERE date IS NOT NULL) d"
 )
 
 WINDOW_BOUNDS_SQL = (
@@ -210,7 +210,8 @@ WINDOW_BOUNDS_SQL = (
 
 WINDOW_MEMBERS_SQL = _over_samples(
     ", k AS (SELECT * FROM samples WHERE site IS NOT NULL AND date IS NOT NULL), "
-    "grid AS (SELECT s.site, d.date FROM (SELECT DISTINCT site FROM k) s, (SELECT DISTINCT date FROM k) d) "
+    "grid AS (SELECT s.site, d.date FROM (SELECT DISTINCT site FROM samples WHERE site IS NOT NULL) s, "
+    "(SELECT DISTINCT date FROM samples WHERE date IS NOT NULL) d) "
     "SELECT g.site, g.date AS eval_date, k.date, k.value FROM grid g "
     "JOIN k ON k.site = g.site AND k.date > g.date - 30 AND k.date <= g.date"
 )

@@ -62,12 +62,18 @@ def test_golden_windows_match_stepwise_model(spark):
             assert result[(site, d)] == stepwise_status(window), (site, d)
 
 
-def test_null_sites_and_dates_stay_out_of_grid(spark):
-    rows = [("a", day(1), 1.0), (None, day(2), 2.0), ("b", None, 3.0), ("b", day(3), None)]
-    grid = W.site_date_grid(spark.createDataFrame(rows, SAMPLE_SCHEMA))
-    assert sorted((r.site, r.date) for r in grid.collect()) == [
-        ("a", day(1)), ("a", day(3)), ("b", day(1)), ("b", day(3))
-    ]
+def test_grid_takes_sites_and_dates_separately(spark):
+    rows = [("a", day(1), 1.0), (None, day(2), 2.0), ("b", None, 3.0), ("a", day(3), None)]
+    samples = spark.createDataFrame(rows, SAMPLE_SCHEMA)
+    cells = [(site, day(d)) for site in "ab" for d in (1, 2, 3)]
+    assert sorted((r.site, r.date) for r in W.site_date_grid(samples).collect()) == cells
+    assert sorted((r.site, r.date) for r in W.rolling_geomean(samples).collect()) == cells
+
+
+def test_one_trimming_step_leaves_small_windows_out(spark):
+    rows = [("a", day(9), day(1 + i // 2), float(i)) for i in range(6)] + [("b", day(9), day(1), 1.0), ("b", day(9), day(1), 2.0)]
+    members = spark.createDataFrame(rows, "site string, eval_date date, date date, value double")
+    assert sorted((r.site, r.value) for r in W.remove_one_duplicate(members).collect()) == [("a", float(i)) for i in range(1, 6)]
 
 
 window_rows = st.lists(
