@@ -24,17 +24,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Each helper names its input once: nested calls would otherwise multiply it
+# until the generated code is too large to compile.
+
+
 def _drop_first(c: Column, char: str) -> Column:
-    pos = F.instr(c, char)
-    return F.when(pos > 0, F.overlay(c, F.lit(""), pos, F.lit(1))).otherwise(c)
+    return F.array_join(F.split(c, char, 2), "")
 
 
 def strip_qualifiers(c: Column | str) -> Column:
     """Remove the first '>' and then the first '<' of a result text.
 
     A censored result such as '<1' or '>2419.6' becomes its detection limit.
-    Everything else, blanks included, is kept; null stays null.  Plain string
-    functions, not regular expressions: this runs once per result row.
+    Everything else, blanks included, is kept; null stays null.
     """
     return _drop_first(_drop_first(_col(c), ">"), "<")
 
@@ -46,9 +48,9 @@ _WHITE_SPACE = " \t\n\r\f\u000b"
 def parse_value(c: Column | str) -> Column:
     """Read text as a finite double after trimming white space, else null."""
     trimmed = F.btrim(_col(c), F.lit(_WHITE_SPACE))
-    number = F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
+    number = F.regexp_extract(trimmed, _DECIMAL, 0).try_cast("double")
     # A huge exponent overflows to infinity, which is not a finite number.
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_sample_date(c: Column | str) -> Column:
@@ -60,8 +62,8 @@ def parse_sample_date(c: Column | str) -> Column:
     """
     prefix = F.regexp_extract(_col(c), _DAY_PREFIX, 0)
     # Spark's date cast reads 'yyyy-M-d' with one- or two-digit parts and
-    # yields null (under try_cast) for days that do not exist.
-    return F.when(prefix != "", F.translate(prefix, "/", "-").try_cast("date"))
+    # yields null (under try_cast) for no text and for days that do not exist.
+    return F.translate(prefix, "/", "-").try_cast("date")
 
 
 def month_start(c: Column | str) -> Column:

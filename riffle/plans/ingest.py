@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riffle.operators import results as R
 from riffle.schemas import RESULT_FIELDS
-from riffle.sinks import publish_table, read_published
+from riffle.sinks import default_output, publish_table, read_published
 from riffle.sources import responses as RS
 from riffle.sources.tables import read_activities, read_requests, read_responses
 
@@ -25,8 +25,11 @@ def number_activities(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("response_id", "activity_no", "ActivityIdentifier")
 
 
-def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return RS.quarantine(read_responses(spark, folder))
+def quarantine_bad_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The quarantine table that :func:`ingest_responses` publishes beside the activities."""
+    output = output or default_output(spark, "quarantine_bad_responses")
+    ingest_responses(spark, folder, output)
+    return read_published(spark, os.path.join(output, "quarantine"))
 
 
 def response_activities(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,14 +40,13 @@ def response_activities(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land bodies as a typed activities table and a quarantine table.
 
-    With ``output``, both tables are published under it (``activities`` and
-    ``quarantine``); each publication is a complete new version, so a rerun
-    after a stop neither loses nor repeats rows.  Returns the activities.
+    Both are published under ``output`` (``activities`` and ``quarantine``);
+    each publication is a complete new version, so a rerun after a stop
+    neither loses nor repeats rows.  Returns the activities.
     """
+    output = output or default_output(spark, "ingest_responses")
     responses = read_responses(spark, folder)
     activities = RS.typed_activities(RS.parse_bodies(responses))
-    if output is None:
-        return activities
     publish_table(activities, os.path.join(output, "activities"))
     publish_table(RS.quarantine(responses), os.path.join(output, "quarantine"))
     return read_published(spark, os.path.join(output, "activities"))
@@ -131,8 +133,9 @@ def request_attempt_summary(spark: SparkSession, folder: str) -> DataFrame:
 def resume_fetch_after_stop(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Request parameter sets that still lack a usable response.
 
-    With ``output``, the list is published there for the restarted fetch.
+    The list is published at ``output`` for the restarted fetch.
     """
+    output = output or default_output(spark, "resume_fetch_after_stop")
     calls = read_requests(spark, folder)
     keys = ["org_id", "location_ids", "min_date", "max_date"]
     usable = RS.usable(read_responses(spark, folder)).select("request_id").distinct()
@@ -143,7 +146,5 @@ def resume_fetch_after_stop(spark: SparkSession, folder: str, output: str | None
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("attempts"), latest.alias("last_status"))
     )
-    if output is None:
-        return pending
     publish_table(pending, output)
     return read_published(spark, output)

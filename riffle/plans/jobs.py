@@ -11,7 +11,6 @@ checkpoint folder.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,16 +19,17 @@ from riffle.operators import rolling as W
 from riffle.operators import results as R
 from riffle.operators.results import clean_samples
 from riffle.plans.geomeans import REPORT_EXCLUDED
-from riffle.session import checkpoint_dir
-from riffle.sinks import export_csv, publish_table, read_published, write_partitioned
+from riffle.sinks import (
+    default_output,
+    export_csv,
+    publish_table,
+    read_published,
+    site_from_folder,
+    write_partitioned,
+)
 from riffle.sources.tables import read_activities
 
 
-def default_output(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for ``job`` under the session's checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), "riffle-output", job, uuid.uuid4().hex)
-
-
 def compute_site_geomeans(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Section two: write cleaned samples, then the rolling means from them.
 
@@ -79,7 +79,7 @@ def publish_series(spark: SparkSession, folder: str, output: str | None = None)
     output = output or default_output(spark, "publish_series")
     series = geomean_series(spark, folder)
     write_partitioned(series, output, ["site"])
-    return series
+    return site_from_folder(spark.read.schema(series.schema).parquet(output)).select(series.columns)
 
 
 def flatten_results(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

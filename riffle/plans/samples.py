@@ -9,6 +9,7 @@ from riffle.constants import ECOLI
 from riffle.functions.text import parse_sample_date, parse_value, strip_qualifiers
 from riffle.operators import results as R
 from riffle.operators import summaries as S
+from riffle.sinks import default_output, publish_table, read_published
 from riffle.sources.tables import read_activities, read_locations
 
 # Site charted on its own and kept apart in audits: the shared lake beach.
@@ -95,8 +96,12 @@ def site_samples(spark: SparkSession, folder: str, site: str = BEACH_SITE) -> Da
     return samples_of(spark, folder).where(F.col("site") == F.lit(site))
 
 
-def unparseable_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw E. coli results whose value or date cannot be read, with the text."""
+def unparseable_values(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Raw E. coli results whose value or date cannot be read, with the text.
+
+    They are published as a quarantine table at ``output``; the samples keep them.
+    """
+    output = output or default_output(spark, "unparseable_values")
     raw = raw_ecoli(spark, folder).select(
         "ActivityIdentifier",
         "result_no",
@@ -109,7 +114,8 @@ def unparseable_values(spark: SparkSession, folder: str) -> DataFrame:
     problem = (
         F.when(bad_value & bad_date, "both").when(bad_value, "value").when(bad_date, "date")
     )
-    return raw.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    publish_table(raw.withColumn("problem", problem).where(F.col("problem").isNotNull()), output)
+    return read_published(spark, output)
 
 
 def distinct_characteristics(spark: SparkSession, folder: str) -> DataFrame:

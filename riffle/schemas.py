@@ -34,17 +34,16 @@ ACTIVITY = T.StructType(
     ]
 )
 
-# An activity object inside a service response body: every field is text.
+# An activity object inside a service response body: every field is text,
+# the results still as their JSON array.
 RESPONSE_ACTIVITY = T.StructType(
     [T.StructField(f, T.StringType()) for f in ACTIVITY_TEXT_FIELDS]
     + [
         T.StructField("LastChangeDate", T.StringType()),
-        T.StructField("Results", T.ArrayType(RESULT)),
+        T.StructField("Results", T.StringType()),
     ]
 )
 
-RESPONSE_BODY = T.ArrayType(RESPONSE_ACTIVITY)
-
 SAMPLES = T.StructType(
     [
         T.StructField("site", T.StringType()),

@@ -10,21 +10,39 @@ next complete version: the table is replaced atomically, with nothing deleted.
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from riffle.session import checkpoint_dir
 
 VERSION_PREFIX = "v="
 
 
+def default_output(spark: SparkSession, job: str) -> str:
+    """A fresh output folder for ``job`` under the session's checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "riffle-output", job, uuid.uuid4().hex)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def list_folder(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Names in a folder and whether each is a folder itself; none if it does not exist."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return {}
+    return {s.getPath().getName(): s.isDirectory() for s in fs.listStatus(root)}
+
+
 def _versions(spark: SparkSession, path: str, complete_only: bool) -> list[tuple[int, str]]:
     fs, root = _fs(spark, path)
     if not fs.exists(root):
@@ -66,12 +84,24 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fm
     return folder
 
 
-def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The newest complete version of a published table."""
+def site_from_folder(table: DataFrame) -> DataFrame:
+    """Restore the empty site of a table with one folder per site, which is read as null."""
+    return table.withColumn("site", F.coalesce("site", F.lit("")))
+
+
+def read_published(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
+    """The newest complete version of a published table.
+
+    Give the ``schema`` of a table with partition folders: their names alone
+    would turn a site such as '007' into a number.
+    """
     folder = latest_version(spark, path)
     if folder is None:
         raise FileNotFoundError(f"no complete version published at {path}")
-    return spark.read.format(fmt).load(folder)
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema else reader).load(folder)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -3,7 +3,7 @@
 A body is *usable* when its status is 200 and it is a JSON array.  Bodies are
 parsed on the executors with ``from_json`` against a declared schema (never an
 inferred one): absent fields become null, unknown fields are ignored, and a
-JSON number in a text field arrives as its text.  Activities are numbered by
+JSON number in a text field arrives as text (1.50 as 1.5).  Activities are numbered by
 their 1-based position in the body, which makes ``(response_id,
 activity_no)`` a repeatable key.
 """
@@ -13,40 +13,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riffle.schemas import ACTIVITY_TEXT_FIELDS, RESPONSE_BODY
+from riffle.schemas import ACTIVITY_TEXT_FIELDS, RESPONSE_ACTIVITY, RESULT
 
-# Whitespace JSON allows around a value.
-_JSON_WS = r"[ \t\n\r]*"
+# JSON as RFC 8259 defines it; by default the parser also takes 'text' and NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-# A JSON text whose value is an array, an object, a string or a scalar, with
-# nothing but white space around it.  The variant parser checks the inside;
-# these frames make sure no text trails after the value.
-_FRAMES = (
-    "^" + _JSON_WS + r"\[.*\]" + _JSON_WS + "$",
-    "^" + _JSON_WS + r"\{.*\}" + _JSON_WS + "$",
-    "^" + _JSON_WS + r'".*"' + _JSON_WS + "$",
-    "^" + _JSON_WS + r"(true|false|null|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)" + _JSON_WS + "$",
-)
-
-
-def _framed(body: Column) -> Column:
-    dotall = [body.rlike("(?s)" + f) for f in _FRAMES]
-    out = dotall[0]
-    for cond in dotall[1:]:
-        out = out | cond
-    return out
+_TEXTS = "array<string>"
+_END = "end of body"
 
 
 def is_json(body: Column) -> Column:
-    """True when ``body`` is exactly one JSON value (RFC 8259); null is false."""
-    return F.coalesce(_framed(body) & F.try_parse_json(body).isNotNull(), F.lit(False))
+    """True when ``body`` is exactly one JSON value (RFC 8259); null is false.
+
+    The body is read as the first element of an array whose second element is
+    a fixed text.  Anything after the body's own value would come before it.
+    """
+    wrapped = F.concat(F.lit("["), body, F.lit(f',"{_END}"]'))
+    rest = F.slice(F.from_json(wrapped, _TEXTS, _STRICT), 2, 2**31 - 1)
+    return rest.eqNullSafe(F.array(F.lit(_END)))
 
 
 def is_json_array(body: Column) -> Column:
     """True when ``body`` is a complete JSON text whose top level is an array."""
-    array = body.rlike("(?s)" + _FRAMES[0])
-    return F.coalesce(array & F.try_parse_json(body).isNotNull(), F.lit(False))
+    return F.coalesce(body.rlike(r"^[ \t\n\r]*\["), F.lit(False)) & is_json(body)
 
 
 def rejection_reason(status: Column, body: Column) -> Column:
@@ -78,16 +67,26 @@ def quarantine(responses: DataFrame) -> DataFrame:
     )
 
 
+def _results(text: Column) -> Column:
+    """The results array of an activity, one struct per element."""
+    return F.transform(F.from_json(text, _TEXTS), lambda element: F.from_json(element, RESULT))
+
+
 def parse_bodies(responses: DataFrame, keep: tuple[str, ...] = ("response_id",)) -> DataFrame:
-    """One row per activity of each usable body: ``keep`` columns,
-    ``activity_no`` (1-based position) and the activity fields as text."""
-    parsed = usable(responses).select(*keep, F.from_json("body", RESPONSE_BODY).alias("activities"))
-    return parsed.select(*keep, F.posexplode("activities").alias("pos", "a")).select(
+    """One row per element of each usable body: ``keep`` columns,
+    ``activity_no`` (1-based position) and the activity fields as text.
+
+    Elements are split first and parsed one by one, so an element that is no
+    object costs only its own fields (null), never its neighbours.
+    """
+    elements = usable(responses).select(*keep, F.posexplode(F.from_json("body", _TEXTS)).alias("pos", "element"))
+    parsed = elements.select(*keep, "pos", F.from_json("element", RESPONSE_ACTIVITY).alias("a"))
+    return parsed.select(
         *keep,
         (F.col("pos") + 1).cast("long").alias("activity_no"),
         *[F.col("a")[f].alias(f) for f in ACTIVITY_TEXT_FIELDS],
         F.col("a.LastChangeDate").alias("LastChangeDate"),
-        F.col("a.Results").alias("Results"),
+        _results(F.col("a.Results")).alias("Results"),
     )
 
 

@@ -159,7 +159,7 @@ def fetch_batches(
     secret: SecretProvider,
     user: str,
     max_attempts: int = 3,
-    retry_wait: float = 0.0,
+    retry_wait: float = 1.0,
 ) -> DataFrame:
     """Send one signed GET per batch row, retrying refusals and errors.
 
@@ -167,6 +167,8 @@ def fetch_batches(
     attempt is signed with a fresh stamp.  One output row per attempt; the
     last attempt of a batch has outcome 'ok' (status 200) or 'failed' (all
     ``max_attempts`` refused, erred or unanswered); earlier ones 'retried'.
+    The wait before a retry starts at ``retry_wait`` seconds and doubles each
+    time.  Every reply is passed on as it arrives, so a task holds one body.
     Batches are spread over tasks like any rows; repartition ``batches`` to
     cap the number of concurrent calls.
     """
@@ -174,7 +176,6 @@ def fetch_batches(
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = secret()
         for frame in frames:
-            out = []
             for row in frame.itertuples(index=False):
                 for attempt in range(1, max_attempts + 1):
                     stamp = utc_stamp()
@@ -188,14 +189,14 @@ def fetch_batches(
                     ok = reply.status == 200
                     last = ok or attempt == max_attempts
                     outcome = "ok" if ok else ("failed" if last else "retried")
-                    out.append(
-                        (row.org_id, row.location_ids, row.min_date, row.max_date, row.uri, attempt, stamp,
-                         reply.status, reply.content_type, reply.body, pd.Timestamp.now(tz="UTC").tz_localize(None), outcome)
+                    received_at = pd.Timestamp.now(tz="UTC").tz_localize(None)
+                    yield pd.DataFrame(
+                        [(row.org_id, row.location_ids, row.min_date, row.max_date, row.uri, attempt, stamp,
+                          reply.status, reply.content_type, reply.body, received_at, outcome)],
+                        columns=FETCH_SCHEMA.fieldNames(),
                     )
                     if last:
                         break
-                    if retry_wait:
-                        time.sleep(retry_wait)
-            yield pd.DataFrame(out, columns=FETCH_SCHEMA.fieldNames())
+                    time.sleep(retry_wait * 2 ** (attempt - 1))
 
     return batches.select("org_id", "location_ids", "min_date", "max_date", "uri").mapInPandas(run, FETCH_SCHEMA)
