@@ -1,12 +1,13 @@
 """Passages that documents share, also with small changes.
 
-Documents are sampled by minimizers: of every ``SPREAD`` consecutive k-mers of
-words the one with the smallest hash is a seed, so two copies of a passage give
-the same seeds.  Every occurrence of a seed is matched with its first document
-only, which keeps the matches of a passage in thousands of documents linear.
-Matches of a document with one other are chained: in order in both, with a cost
-for gaps, the best predecessor found in a Fenwick tree.  Chains are then aligned
-word by word, which finds their exact ends and how much of them agrees.
+Of every few runs of ``SEED_WORDS`` words one is a seed, chosen by its own words
+only, so copies of a passage have the same seeds.  Documents are compared with
+the first document that has one of their seeds, of their pairs of seeds some way
+apart, or of their runs of seeds as long as a passage.  The pairs and runs lead
+to documents with the whole passage where single seeds lead to others that have
+only a piece of it; all three keep the comparisons of a passage in thousands of
+documents linear.  Two documents are compared word by word, from every run of
+words they share, over differences in both directions.
 """
 
 from __future__ import annotations
@@ -20,22 +21,25 @@ from pyspark.sql import functions as F
 
 from riffle.llm.filters import texts_of
 from riffle.llm.storage import stored
-from riffle.llm.textarrays import find_words, map_batches, windows
+from riffle.llm.textarrays import find_words, map_batches, mix, windows
 from riffle.sources.tables import read_table
 
-SEED_WORDS = 6
-SPREAD = 12
+#: 50 words of which 40 agree have four in a row that do.
+SEED_WORDS = 4
 MIN_WORDS = 50
 MIN_AGREEMENT = 0.8
-#: Words between two matches of a chain at most, and what a word of gap costs.
+#: Words that differ in a row at most inside a passage.
 MAX_GAP = 40
-GAP_COST = 0.1
-#: How far the alignment looks to find the same words again after a difference.
-REACH = 12
+#: Pairs of equal runs that are looked at together.
+BLOCK_PAIRS = 1 << 20
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """The seeds of ``docs`` (doc_id, text): seed, id, at (in words)."""
+    """The seeds of ``docs`` (doc_id, text): seed, id, at (in words).
+
+    A run of words is a seed if its smallest word hash is the first or the last,
+    which holds for one of any ``SEED_WORDS - 1`` runs that follow each other.
+    """
 
     def sample(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         parts = []
@@ -43,18 +47,10 @@ def seeds(docs: DataFrame) -> DataFrame:
             keys = windows(words.hashes, SEED_WORDS)
             if not len(keys):
                 continue
-            text = words.text_of_word()
-            keys[text[: len(keys)] != text[SEED_WORDS - 1 :]] = np.iinfo(np.uint64).max
-            # The smallest of each SPREAD neighbours, by doubling the width looked at.
-            width, least = 1, keys
-            while width < SPREAD:
-                step = min(width, SPREAD - width)
-                least = np.minimum(least[: max(0, len(least) - step)], least[step:])
-                width += step
-            chosen = np.zeros(len(keys), bool)
-            for back in range(SPREAD):
-                chosen[back : back + len(least)] |= keys[back : back + len(least)] == least
-            at = np.flatnonzero(chosen & (keys != np.iinfo(np.uint64).max))
+            text, n = words.text_of_word(), len(keys)
+            least = np.minimum.reduce([words.hashes[j : j + n] for j in range(SEED_WORDS)])
+            ends = (words.hashes[:n] == least) | (words.hashes[SEED_WORDS - 1 :] == least)
+            at = np.flatnonzero(ends & (text[:n] == text[SEED_WORDS - 1 :]))
             parts.append((words.first + text[at], at - words.bounds[text[at]], keys[at]))
         if not parts:
             return None
@@ -67,100 +63,172 @@ def seeds(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(map_batches(sample), "seed long, id long, at int")
 
 
-class FenwickMaximum:
-    """Largest (value, item) among the positions below a bound, under insertion."""
-
-    def __init__(self, size: int):
-        self.tree: list[tuple[float, int]] = [(-np.inf, -1)] * (size + 1)
-
-    def insert(self, position: int, value: float, item: int) -> None:
-        position += 1
-        while position < len(self.tree):
-            if self.tree[position][0] < value:
-                self.tree[position] = (value, item)
-            position += position & -position
-
-    def best_below(self, position: int) -> tuple[float, int]:
-        best = (-np.inf, -1)
-        while position > 0:
-            best = max(best, self.tree[position])
-            position -= position & -position
-        return best
+def linked_seeds(at: np.ndarray, seed: np.ndarray, min_words: int) -> np.ndarray:
+    """Keys of pairs of seeds up to a passage apart, and of all seeds within a passage's length.
 
-
-def collinear_chains(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
-    """Chains of matches (a[i], b[i]), as (first a, last a, first b, last b, diagonal) segment rows.
-
-    Matches that follow each other on one diagonal are joined to segments
-    first.  A segment's score is its length, plus the best score before it less
-    the cost of the gap.
+    ``at`` is in order.  The partner of a seed is that with the smallest hash of both.
     """
-    order = np.lexsort((a, a - b))
-    a, b = a[order], b[order]
-    new = np.r_[True, (np.diff(a - b) != 0) | (np.diff(a) > SPREAD + SEED_WORDS)]
-    first, last = np.flatnonzero(new), np.r_[np.flatnonzero(new)[1:], len(a)] - 1
-    segments = np.stack([a[first], a[last] + SEED_WORDS, b[first], b[last] + SEED_WORDS], axis=1)
-    segments = segments[np.lexsort((segments[:, 2], segments[:, 0]))]
-    if len(segments) == 1:
-        return [segments]
-    places = {int(v): i for i, v in enumerate(np.unique(segments[:, 2:]))}
-    tree, score, before = FenwickMaximum(len(places)), [0.0] * len(segments), [-1] * len(segments)
-    rows = segments.tolist()
-    pending = iter(sorted(range(len(rows)), key=lambda i: rows[i][1]))
-    ended = next(pending, None)
-    for i in range(len(rows)):
-        a0, a1, b0, b1 = rows[i]
-        while ended is not None and rows[ended][1] <= a0 + SEED_WORDS and ended < i:
-            _, x, _, y = rows[ended]
-            tree.insert(places[y], score[ended] + GAP_COST * (x + y), ended)
-            ended = next(pending, None)
-        value, item = tree.best_below(places[b0] + 1)
-        score[i] = float(a1 - a0)
-        if item >= 0 and a0 - rows[item][1] <= MAX_GAP and b0 - rows[item][3] <= MAX_GAP and value > GAP_COST * (a0 + b0):
-            score[i], before[i] = score[i] + value - GAP_COST * (a0 + b0), item
-    chains, used = [], set()
-    for i in sorted(range(len(rows)), key=lambda i: -score[i]):
-        chain = []
-        while i >= 0 and i not in used:
-            used.add(i)
-            chain.append(i)
-            i = before[i]
-        if chain:
-            chains.append(segments[chain[::-1]])
-    return chains
+    reach = max(SEED_WORDS, min_words - 2 * (SEED_WORDS - 1))
+    low, high = np.searchsorted(at, at + reach // 3), np.searchsorted(at, at + reach, "right")
+    sums = np.r_[np.uint64(0), np.cumsum(mix(seed), dtype=np.uint64)]
+    whole = at[high - 1] - at > reach - SEED_WORDS
+    runs = mix(sums[high] - sums[:-1])[whole]
+    size = high - low
+    own = np.repeat(np.arange(len(at)), size)
+    if not len(own):
+        return runs
+    other = np.arange(len(own)) - np.repeat(np.cumsum(size) - size, size) + low[own]
+    some = np.flatnonzero(size)
+    pairs = np.minimum.reduceat(mix(mix(seed[own]) + seed[other]), (np.cumsum(size) - size)[some])
+    return np.unique(np.r_[runs, pairs])
+
+
+def candidates(docs: DataFrame, min_words: int) -> DataFrame:
+    """Pairs of documents to compare: id and source, an earlier document."""
+    found = seeds(docs)
+    lists = found.groupBy("seed").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
+    shared = found.join(lists.drop("last"), "seed").groupBy("id").agg(F.collect_list(F.struct("at", "seed", "source")).alias("seeds"))
+
+    def link(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, sources, keys = [], [], []
+        for doc, found in zip(batch["id"].to_pylist(), batch["seeds"]):
+            at, seed, source = (found.values.field(c).to_numpy() for c in ("at", "seed", "source"))
+            order = np.lexsort((seed, at))
+            order = order[np.r_[True, (np.diff(at[order]) != 0) | (np.diff(seed[order]) != 0)]]
+            linked = linked_seeds(at[order].astype(np.int64), seed[order].view(np.uint64), min_words)
+            # Single seeds count if two of one source are within a passage's length.
+            order = order[np.lexsort((at[order], source[order]))]
+            near = (np.diff(source[order]) == 0) & (np.diff(at[order]) < min_words)
+            single = np.unique(source[order][1:][near])
+            single = single[single != doc]
+            ids.append(np.full(len(linked) + len(single), doc))
+            keys.append(pa.array(linked.view(np.int64))), keys.append(pa.nulls(len(single), pa.int64()))
+            sources.append(pa.nulls(len(linked), pa.int64())), sources.append(pa.array(single))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.concat_arrays(sources), pa.concat_arrays(keys)], ["id", "source", "key"])
+
+    links = stored(shared.mapInArrow(map_batches(link), "id long, source long, key long"))
+    keyed = links.where("key is not null").select("id", "key")
+    first = keyed.groupBy("key").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last").drop("last")
+    further = keyed.join(first, "key").where("id > source").select("id", "source")
+    return links.where("key is null").select("id", "source").union(further).distinct()
 
 
 def common_run(x: np.ndarray, y: np.ndarray) -> int:
     """How many leading values agree."""
-    n = min(len(x), len(y))
-    differ = np.flatnonzero(x[:n] != y[:n])
-    return int(differ[0]) if len(differ) else n
+    at, step = 0, 32
+    while True:
+        u, v = x[at : at + step], y[at : at + step]
+        n = min(len(u), len(v))
+        differ = np.flatnonzero(u[:n] != v[:n])
+        if len(differ):
+            return at + int(differ[0])
+        at, step = at + n, 4 * step
+        if n < step // 4:
+            return at
 
 
 def next_agreement(x: np.ndarray, y: np.ndarray) -> tuple[int, int] | None:
-    """The nearest places within ``REACH`` from which three words (or all that are left) agree again."""
-    for total in range(1, 2 * REACH + 1):
-        for i in range(max(0, total - REACH), min(total, REACH) + 1):
-            u, v = x[i : i + 3], y[total - i : total - i + 3]
-            if len(u) == 3 and len(v) == 3 and (u == v).all():
-                return i, total - i
+    """The nearest places, at most ``MAX_GAP`` words on, from which three words agree again."""
+    for reach in (6, MAX_GAP):
+        same = x[: reach + 3, None] == y[None, : reach + 3]
+        i, j = np.nonzero(same[:-2, :-2] & same[1:-1, 1:-1] & same[2:, 2:])
+        if len(i):
+            best = np.lexsort((abs(i - j), i + j))[0]
+            if i[best] + j[best] <= reach or reach == MAX_GAP:
+                return int(i[best]), int(j[best])
     return None
 
 
-def align(x: np.ndarray, y: np.ndarray, stop_x: int, stop_y: int) -> tuple[int, int, int]:
-    """(words of x, words of y, agreeing words) of the alignment from the start of both.
+def align(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """Equal runs (place in x, place in y, words) from the start of both, over differences.
 
-    It goes on over differences up to the stops, beyond them only while words agree.
+    It ends where ``MAX_GAP`` more words differ than agree since the best end.
     """
-    i = j = same = 0
+    i = j = score = best = 0
+    runs = []
     while True:
-        n = common_run(x[i:], y[j:])
-        i, j, same = i + n, j + n, same + n
-        if i >= stop_x or j >= stop_y or (onward := next_agreement(x[i:], y[j:])) is None:
-            return i, j, same
+        if n := common_run(x[i:], y[j:]):
+            runs.append((i, j, n))
+        i, j, score = i + n, j + n, score + n
+        best = max(best, score)
+        onward = next_agreement(x[i:], y[j:])
+        # Single words between differences agree too, also the last ones.
+        ahead = min(onward) if onward else SEED_WORDS
+        u, v = x[i : i + ahead], y[j : j + ahead]
+        single = np.flatnonzero(u[: len(v)] == v[: len(u)]).tolist()
+        runs += [(i + k, j + k, 1) for k in single]
+        if onward is None:
+            return runs
+        score += 2 * len(single) - max(onward)
+        if score < best - MAX_GAP:
+            return runs
         i, j = i + onward[0], j + onward[1]
 
 
+def good_parts(runs: np.ndarray, min_words: int, min_agreement: float) -> Iterator[tuple[int, int, int, int, float]]:
+    """The longest parts (start and end in x, in y, agreement) of an alignment that agree well enough."""
+
+    def gains(share: float) -> tuple[np.ndarray, np.ndarray]:
+        """Agreeing words less ``share`` of all, up to the start and to the end of each run."""
+        places = share * (runs[:, 0] + runs[:, 1])
+        return 2 * (same - runs[:, 2]) - places, 2 * same - places - 2 * share * runs[:, 2]
+
+    same = np.cumsum(runs[:, 2])
+    if not len(runs) or runs[-1, 0] + runs[-1, 2] - runs[0, 0] < min_words:
+        return
+    start, end = gains(min_agreement)
+    first = np.searchsorted(-np.minimum.accumulate(start), -end - 1e-6)
+    last = int(np.argmax(runs[:, 0] + runs[:, 2] - runs[first, 0]))
+    lo, hi = int(first[last]), last + 1
+    # Ends of which less than half agrees do not belong to it.
+    start, end = (g[lo:hi] for g in gains(0.5))
+    gain = end - np.minimum.accumulate(start)
+    q = len(gain) - 1 - int(np.argmax(gain[::-1]))
+    p = int(np.argmin(start[: q + 1]))
+    (x0, y0, _), (x1, y1, n) = runs[lo + p].tolist(), runs[lo + q].tolist()
+    x1, y1 = x1 + n, y1 + n
+    if min(x1 - x0, y1 - y0) >= min_words:
+        yield x0, x1, y0, y1, 2 * int(runs[lo + p : lo + q + 1, 2].sum()) / (x1 - x0 + y1 - y0)
+    if runs[last, 0] + runs[last, 2] - runs[lo, 0] >= min_words:
+        yield from good_parts(runs[: lo + p], min_words, min_agreement)
+        yield from good_parts(runs[lo + q + 1 :], min_words, min_agreement)
+
+
+def common_passages(x: np.ndarray, y: np.ndarray, min_words: int, min_agreement: float) -> set[tuple[int, int, int, int, float]]:
+    """Passages (start and end in x, in y, agreement) of x, given as word hashes, that y has as well.
+
+    A place of x is given once, however often y repeats it.
+    """
+    wanted, keys = windows(x, SEED_WORDS), windows(y, SEED_WORDS)
+    order = np.argsort(keys)
+    keys = keys[order]
+    low = np.searchsorted(keys, wanted)
+    count = np.searchsorted(keys, wanted, "right") - low
+    todo, covered, seen, found = np.flatnonzero(count), np.zeros(len(x), bool), set(), set()
+    while len(todo):
+        total = np.cumsum(count[todo])
+        now = todo[: max(1, int(np.searchsorted(total, BLOCK_PAIRS, "right")))]
+        a, before = np.repeat(now, count[now]), np.repeat(total[: len(now)] - count[now], count[now])
+        b = order[low[a] + np.arange(len(a)) - before]
+        by_diagonal = np.lexsort((a, b - a))
+        a, b = a[by_diagonal], b[by_diagonal]
+        first = np.flatnonzero(np.r_[True, (np.diff(b - a) != 0) | (np.diff(a) != 1)])
+        size = np.diff(np.r_[first, len(a)])
+        for k in np.argsort(-size, kind="stable").tolist():
+            i, j, last = int(a[first[k]]), int(b[first[k]]), int(a[first[k]] + size[k] + SEED_WORDS - 2)
+            if (i, j) in seen or covered[i] and covered[last]:
+                continue
+            back = [(i - u - n, j - v - n, n) for u, v, n in align(x[:i][::-1], y[:j][::-1])]
+            runs = back[::-1] + [(i + u, j + v, n) for u, v, n in align(x[i:], y[j:])]
+            seen.update((u, v) for u, v, _ in runs)
+            for part in good_parts(np.array(runs), min_words, min_agreement):
+                found.add(part)
+                covered[part[0] : part[1]] = True
+        todo = todo[len(now) :]
+        todo = todo[~(covered[todo] & covered[todo + SEED_WORDS - 1])]
+    return found
+
+
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_agreement: float = MIN_AGREEMENT) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that an earlier document, by doc_id, has as well.
 
@@ -170,49 +238,23 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_agreement:
     Null and empty texts, rows without a doc_id and repeats within one document
     give none; rows that repeat a doc_id are one document.
     """
-    found = seeds(docs)
-    lists = found.groupBy("seed").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
-    shared = stored(found.join(lists.drop("last"), "seed"))
-    origin = shared.where("id = source").groupBy("seed").agg(F.min("at").alias("source_at"))
-    matches = (
-        shared.where("id > source")
-        .join(origin, "seed")
-        .groupBy("id", "source")
-        .agg(F.collect_list("at").alias("at"), F.collect_list("source_at").alias("source_at"))
-    )
-    # Minimizers miss fewer than SPREAD words at either end of a passage.
-    least = min_words - 2 * SPREAD
-
-    def chain(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        rows = []
-        for doc, source, a, b in zip(*(batch[c] for c in ("id", "source", "at", "source_at"))):
-            for found in collinear_chains(a.values.to_numpy().astype(np.int64), b.values.to_numpy().astype(np.int64)):
-                if found[-1, 1] - found[0, 0] >= least:
-                    rows.append((doc.as_py(), source.as_py(), found[0, 0], found[-1, 1], found[0, 2], found[-1, 3]))
-        names = ["id", "source", "a0", "a1", "b0", "b1"]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names) if rows else None
-
-    chains = stored(matches.mapInArrow(map_batches(chain), "id long, source long, a0 long, a1 long, b0 long, b1 long"))
+    pairs = stored(candidates(docs, min_words))
 
-    def finish(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         rows = []
         for lo in range(0, batch.num_rows, 256):
             part = batch.slice(lo, 256)
             x, y = ([w.hashes[i:j] for w in find_words(part[c]) for i, j in zip(w.bounds[:-1], w.bounds[1:])] for c in ("text", "source_text"))
-            for u, v, doc, source, a0, a1, b0, b1 in zip(x, y, *(part[c].to_pylist() for c in ("id", "source", "a0", "a1", "b0", "b1"))):
-                back = common_run(u[:a0][::-1], v[:b0][::-1])
-                n, m, same = align(u[a0:], v[b0:], a1 - a0, b1 - b0)
-                size = max(n, m) + back
-                if min(n, m) + back >= min_words and same + back >= min_agreement * size:
-                    rows.append((doc, a0 - back, a0 + n, source, b0 - back, b0 + m, (same + back) / size))
+            for u, v, doc, source in zip(x, y, part["id"].to_pylist(), part["source"].to_pylist()):
+                rows += [(doc, x0, x1, source, y0, y1, agreement) for x0, x1, y0, y1, agreement in common_passages(u, v, min_words, min_agreement)]
         kinds = [pa.int64()] * 6 + [pa.float64()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], NAMES) if rows else None
 
-    texts = texts_of(docs, chains.select(F.explode(F.array("id", "source"))))
+    texts = texts_of(docs, pairs.select(F.explode(F.array("id", "source"))))
     return (
-        chains.join(texts, "id")
+        pairs.join(texts, "id")
         .join(texts.withColumnsRenamed({"id": "source", "text": "source_text"}), "source")
-        .mapInArrow(map_batches(finish), ", ".join(f"{n} {'double' if n == 'agreement' else 'long'}" for n in NAMES))
+        .mapInArrow(map_batches(compare), ", ".join(f"{n} {'double' if n == 'agreement' else 'long'}" for n in NAMES))
         .distinct()
     )
 

@@ -259,6 +259,18 @@ def test_shared_passages_are_found_and_cut(spark, odd, empty):
     assert shared_passages.shared_passages(empty).count() == 0
 
 
+def sharing(spark, *texts):
+    """(doc_id, source_id) and the passages' rows, of texts numbered from 1."""
+    rows = shared_passages.shared_passages(documents(spark, list(enumerate(texts, 1)))).collect()
+    return {(r.doc_id, r.source_id): r for r in rows}
+
+
+def test_passage_goes_on_after_a_long_difference(spark):
+    start, rest = prose(20, 30), prose(21, 200)
+    found = sharing(spark, f"{start} {prose(22, 15)} {rest}", f"{prose(23, 9)} {start} {prose(24, 15)} {rest}")
+    assert (found[2, 1].first_word, found[2, 1].last_word) == (9, 254)
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.example/", "same"), (5, None, "same"), (3, "u", "same"), (2, "u", None), (9, "u", ""), (4, "u", "größer\r\n\r\nx"), (None, "u", "same"), (8, "u", "x" * 3_000_000)]
     files = web_archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), new_folder(spark))
