@@ -271,6 +271,13 @@ def test_passage_goes_on_after_a_long_difference(spark):
     assert (found[2, 1].first_word, found[2, 1].last_word) == (9, 254)
 
 
+def test_passage_is_found_behind_a_longer_one(spark):
+    long, a, b = prose(30, 1000), prose(31, 30), prose(32, 30)
+    docs = documents(spark, [(1, f"{long} {prose(33, 300)} {a} {b}"), (2, f"{long} {prose(34, 300)} {a} inserted {b}")])
+    places = {(r.first_word, r.last_word) for r in shared_passages.shared_passages(docs).collect()}
+    assert places == {(0, 1000), (1300, 1361)}
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.example/", "same"), (5, None, "same"), (3, "u", "same"), (2, "u", None), (9, "u", ""), (4, "u", "größer\r\n\r\nx"), (None, "u", "same"), (8, "u", "x" * 3_000_000)]
     files = web_archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), new_folder(spark))
