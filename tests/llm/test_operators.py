@@ -278,6 +278,13 @@ def test_passage_is_found_behind_a_longer_one(spark):
     assert places == {(0, 1000), (1300, 1361)}
 
 
+def test_passage_is_found_when_earlier_documents_have_pieces_of_it(spark):
+    words = prose(40, 90).split()
+    first, second, whole = " ".join(words[:45]), " ".join(words[45:]), " ".join(words)
+    found = sharing(spark, first, second, f"{prose(41, 20)} {whole}", first, second, f"{whole} {prose(42, 20)}")
+    assert set(found) == {(6, 3)} and (found[6, 3].first_word, found[6, 3].last_word) == (0, 90)
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.example/", "same"), (5, None, "same"), (3, "u", "same"), (2, "u", None), (9, "u", ""), (4, "u", "größer\r\n\r\nx"), (None, "u", "same"), (8, "u", "x" * 3_000_000)]
     files = web_archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), new_folder(spark))
