@@ -285,6 +285,17 @@ def test_passage_is_found_when_earlier_documents_have_pieces_of_it(spark):
     assert set(found) == {(6, 3)} and (found[6, 3].first_word, found[6, 3].last_word) == (0, 90)
 
 
+@pytest.mark.parametrize("size, every", [(80, 10), (60, 10), (50, 20), (50, 5)])
+def test_passages_with_regular_changes_are_found(spark, size, every):
+    rows = []
+    for i in range(1, 100, 2):
+        words = prose(1000 + i, size).split()
+        changed = [f"new{i}x{k}" if k % every == every // 2 else w for k, w in enumerate(words)]
+        rows += [(i, f"{prose(2000 + i, 40)} {' '.join(words)} {prose(3000 + i, 40)}"), (i + 1, f"{prose(4000 + i, 30)} {' '.join(changed)} {prose(5000 + i, 30)}")]
+    found = {(r.doc_id, r.source_id) for r in shared_passages.shared_passages(documents(spark, rows)).collect()}
+    assert found == {(i + 1, i) for i in range(1, 100, 2)}
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.example/", "same"), (5, None, "same"), (3, "u", "same"), (2, "u", None), (9, "u", ""), (4, "u", "größer\r\n\r\nx"), (None, "u", "same"), (8, "u", "x" * 3_000_000)]
     files = web_archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), new_folder(spark))
