@@ -10,6 +10,8 @@ of the document.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -85,11 +87,42 @@ def template_windows(texts: DataFrame, filter_bits: np.ndarray | None = None) ->
     return texts.mapInArrow(map_batches(cut), FIELDS)
 
 
+def best_cover(alignments: list[dict], size: int) -> tuple[int, int, int]:
+    """(distinct places of the question, first word, changed slots) of the best group of alignments.
+
+    The shifts of a group, which are in order, differ by less than the question's ``size``.
+    """
+    held, lo, best, group = Counter(), 0, 0, (0, 0)
+    for hi, alignment in enumerate(alignments):
+        held.update(alignment["places"])
+        while alignment["shift"] - alignments[lo]["shift"] >= size:
+            for place in alignments[lo]["places"]:
+                held[place] -= 1
+                if not held[place]:
+                    del held[place]
+            lo += 1
+        if len(held) > best:
+            best, group = len(held), (lo, hi + 1)
+    chosen = alignments[slice(*group)]
+    return best, min(a["shift"] + min(a["places"]) for a in chosen), len({p for a in chosen for p in a["changed"]})
+
+
+def cover(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    """The rows whose alignments cover at least ``LEAST_COVER`` of the question."""
+    rows = []
+    for row in batch.to_pylist():
+        places, first, changed = best_cover(row["alignments"], row["item_size"])
+        if places >= LEAST_COVER * row["item_size"]:
+            rows.append((row["doc_id"], row["item_id"], first, places / row["item_size"], changed))
+    kinds, names = [pa.int64()] * 3 + [pa.float64(), pa.int64()], ["doc_id", "item_id", "first_word", "covered", "changed"]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names) if rows else None
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents (doc_id, text) that hold questions of ``benchmark`` (item_id, text).
 
     Returns doc_id, item_id, first_word (where it begins, words from 0), covered
-    (share of the question's words found in fitting windows) and changed (how
+    (share of the question's words found in fitting windows near each other, each counted once) and changed (how
     many slots differ).  Questions with fewer than ``WINDOW`` words, and null or
     empty texts on either side, match nothing; repeated rows give one match.
     """
@@ -106,23 +139,17 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     slot = F.col("item_slots")
     aligned = words.groupBy("doc_id", "item_id", "item_size", "shift").agg(
-        F.count_distinct("place").alias("places"),
-        F.min("place").alias("first"),
+        F.collect_set("place").alias("places"),
         F.count_distinct(F.when(slot, F.col("item_words"))).alias("slot_words"),
         F.count_distinct(F.when(slot, F.struct("item_words", "doc_words"))).alias("slot_pairs"),
-        F.count_distinct(F.when(slot & (F.col("item_words") != F.col("doc_words")), F.col("place"))).alias("changed"),
+        F.collect_set(F.when(slot & (F.col("item_words") != F.col("doc_words")), F.col("place"))).alias("changed"),
     )
-    return (
+    together = (
         aligned.where("slot_pairs = slot_words")
         .groupBy("doc_id", "item_id", "item_size")
-        .agg(
-            F.min(F.col("shift") + F.col("first")).alias("first_word"),
-            F.least(F.lit(1.0), F.sum("places") / F.first("item_size")).alias("covered"),
-            F.sum("changed").alias("changed"),
-        )
-        .where(F.col("covered") >= LEAST_COVER)
-        .select("doc_id", "item_id", "first_word", "covered", "changed")
+        .agg(F.sort_array(F.collect_list(F.struct("shift", "places", "changed"))).alias("alignments"))
     )
+    return together.mapInArrow(map_batches(cover), "doc_id long, item_id long, first_word long, covered double, changed long")
 
 
 def documents_with_benchmark(spark: SparkSession, folder: str) -> DataFrame:

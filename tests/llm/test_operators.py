@@ -242,6 +242,13 @@ def test_benchmark_questions_with_other_numbers_and_names(spark, odd, empty):
     assert decontamination.find_benchmark(odd, items).count() == decontamination.find_benchmark(empty, items).count() == 0
 
 
+def test_repeats_of_a_few_question_words_are_no_question(spark):
+    line, rest = "what is the total price of all these", prose(50, 30)
+    items = spark.createDataFrame([(1, f"{line} {rest}")], "item_id long, text string")
+    rows = [(1, " ".join(f"{line} {prose(60 + i, 5)}" for i in range(4))), (2, f"{line} {rest}")]
+    assert [(r.doc_id, r.covered) for r in decontamination.find_benchmark(documents(spark, rows), items).collect()] == [(2, 1.0)]
+
+
 def test_shared_passages_are_found_and_cut(spark, odd, empty):
     passage = prose(9, 80)
     fuzzy = passage.split()
