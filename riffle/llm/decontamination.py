@@ -1,7 +1,9 @@
 """Benchmark questions in documents, also with other numbers, names and units.
 
 Texts are compared as templates: numbers, names (capitalised words inside a
-sentence) and units become placeholders, other words count in lower case.
+sentence) and units become placeholders, other words count in lower case.  Number
+words that follow each other are one placeholder, as are names: "1,250" is like
+"75" and "New York" like "Paris".
 Windows of ``WINDOW`` template words are joined by hash.  Where a document and a
 question share windows at the same distance, the words behind the placeholders
 must also fit: one name or number of the question always stands for the same one
@@ -34,11 +36,13 @@ UNITS = (
 ).split()
 NUMBER, NAME, UNIT = (mix(np.array([n], np.uint64))[0] for n in (1, 2, 3))
 SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n:"])
-FIELDS = "id long, at int, size int, key long, words array<long>, slots array<boolean>"
+FIELDS = "id long, at int, word int, size int, key long, words array<long>, slots array<boolean>"
 
 
 def template_windows(texts: DataFrame, filter_bits: np.ndarray | None = None) -> DataFrame:
-    """Each window of ``texts`` (id, text): its place, the text's number of words, key, words and which are slots.
+    """Each window of ``texts`` (id, text): place, first word, the text's size, key, words and which are slots.
+
+    Places and sizes count a run of number words or of names as one word.
 
     Windows with fewer than ``LEAST_WORDS`` ordinary words are left out, as are
     those whose key is not in the filter, if there is one.
@@ -49,8 +53,7 @@ def template_windows(texts: DataFrame, filter_bits: np.ndarray | None = None) ->
         parts = []
         # The same words twice: folded for comparison, as written for capitals.
         for words, written in zip(find_words(batch["text"], ALPHANUMERIC), find_words(batch["text"], ALPHANUMERIC, SAME)):
-            n = len(words.hashes) - WINDOW + 1
-            if n <= 0:
+            if len(words.hashes) < WINDOW:
                 continue
             text, head = words.text_of_word(), written.data[words.start]
             ends = np.r_[0, np.cumsum(SENTENCE_END[written.data])]
@@ -59,6 +62,14 @@ def template_windows(texts: DataFrame, filter_bits: np.ndarray | None = None) ->
             name = (head >= 65) & (head <= 90) & inside & ~unit
             template = np.select([number, unit, name], [NUMBER, UNIT, NAME], words.hashes)
             slot = number | unit | name
+            follows = (text[1:] == text[:-1]) & (number[1:] & number[:-1] | name[1:] & name[:-1])
+            first = np.flatnonzero(np.r_[True, ~follows])
+            within = np.arange(len(text)) - np.repeat(first, np.diff(np.r_[first, len(text)]))
+            hashes = np.add.reduceat(mix(words.hashes + within.astype(np.uint64)), first)
+            text, template, slot, bounds = text[first], template[first], slot[first], np.searchsorted(first, words.bounds)
+            n = len(first) - WINDOW + 1
+            if n <= 0:
+                continue
             key = windows(template, WINDOW)
             ordinary = np.r_[0, np.cumsum(~slot)]
             keep = (text[:n] == text[WINDOW - 1 :]) & (ordinary[WINDOW:] - ordinary[:n] >= LEAST_WORDS)
@@ -66,22 +77,23 @@ def template_windows(texts: DataFrame, filter_bits: np.ndarray | None = None) ->
                 keep &= passes(filter_bits, key)
             at = np.flatnonzero(keep)
             spans = at[:, None] + np.arange(WINDOW)
-            size = np.diff(words.bounds)
-            parts.append((words.first + text[at], at - words.bounds[text[at]], size[text[at]], key[at], words.hashes[spans], slot[spans]))
+            size = np.diff(bounds)
+            parts.append((words.first + text[at], at - bounds[text[at]], first[at] - words.bounds[text[at]], size[text[at]], key[at], hashes[spans], slot[spans]))
         if not parts or not (total := sum(len(p[0]) for p in parts)):
             return None
-        row, at, size, key, spans, slots = (np.concatenate(c) for c in zip(*parts))
+        row, at, word, size, key, spans, slots = (np.concatenate(c) for c in zip(*parts))
         offsets = pa.array(np.arange(total + 1, dtype=np.int32) * WINDOW)
         return pa.RecordBatch.from_arrays(
             [
                 batch["id"].take(pa.array(row)),
                 pa.array(at.astype(np.int32)),
+                pa.array(word.astype(np.int32)),
                 pa.array(size.astype(np.int32)),
                 pa.array(key.view(np.int64)),
                 pa.ListArray.from_arrays(offsets, pa.array(spans.ravel().view(np.int64))),
                 pa.ListArray.from_arrays(offsets, pa.array(slots.ravel())),
             ],
-            ["id", "at", "size", "key", "words", "slots"],
+            ["id", "at", "word", "size", "key", "words", "slots"],
         )
 
     return texts.mapInArrow(map_batches(cut), FIELDS)
@@ -104,7 +116,7 @@ def best_cover(alignments: list[dict], size: int) -> tuple[int, int, int]:
         if len(held) > best:
             best, group = len(held), (lo, hi + 1)
     chosen = alignments[slice(*group)]
-    return best, min(a["shift"] + min(a["places"]) for a in chosen), len({p for a in chosen for p in a["changed"]})
+    return best, min(a["first"] for a in chosen), len({p for a in chosen for p in a["changed"]})
 
 
 def cover(batch: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -132,13 +144,14 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item, doc = (t.select(*(F.col(c).alias(f"{side}_{c}") for c in t.columns)) for t, side in ((items, "item"), (found, "doc")))
     words = (
         doc.join(item, F.col("doc_key") == F.col("item_key"))
-        .select("doc_id", "item_id", "item_size", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift"),
+        .select("doc_id", "doc_word", "item_id", "item_size", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift"),
                 F.posexplode(F.arrays_zip("doc_words", "item_words", "item_slots")))
-        .select("doc_id", "item_id", "item_size", "shift", (F.col("item_at") + F.col("pos")).alias("place"), "col.*")
+        .select("doc_id", "doc_word", "item_id", "item_size", "shift", (F.col("item_at") + F.col("pos")).alias("place"), "col.*")
         .distinct()
     )
     slot = F.col("item_slots")
     aligned = words.groupBy("doc_id", "item_id", "item_size", "shift").agg(
+        F.min("doc_word").alias("first"),
         F.collect_set("place").alias("places"),
         F.count_distinct(F.when(slot, F.col("item_words"))).alias("slot_words"),
         F.count_distinct(F.when(slot, F.struct("item_words", "doc_words"))).alias("slot_pairs"),
@@ -147,7 +160,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     together = (
         aligned.where("slot_pairs = slot_words")
         .groupBy("doc_id", "item_id", "item_size")
-        .agg(F.sort_array(F.collect_list(F.struct("shift", "places", "changed"))).alias("alignments"))
+        .agg(F.sort_array(F.collect_list(F.struct("shift", "first", "places", "changed"))).alias("alignments"))
     )
     return together.mapInArrow(map_batches(cover), "doc_id long, item_id long, first_word long, covered double, changed long")
 

@@ -242,6 +242,15 @@ def test_benchmark_questions_with_other_numbers_and_names(spark, odd, empty):
     assert decontamination.find_benchmark(odd, items).count() == decontamination.find_benchmark(empty, items).count() == 0
 
 
+def test_question_with_numbers_and_names_of_other_lengths(spark):
+    question = "A train leaves Paris with 75 people and stops in Rome where 12 people get off before it reaches Oslo with all others"
+    other = question.replace("Paris", "New York").replace("75", "1,250").replace("Rome", "Los Angeles").replace("12", "3.5").replace("Oslo", "San Diego")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    rows = [(1, f"{prose(70, 10)} 1,000 {prose(71, 10)}. {other}"), (2, prose(72, 90))]
+    found = decontamination.find_benchmark(documents(spark, rows), items).collect()
+    assert [(r.doc_id, r.first_word, r.covered, r.changed) for r in found] == [(1, 22, 1.0, 5)]
+
+
 def test_repeats_of_a_few_question_words_are_no_question(spark):
     line, rest = "what is the total price of all these", prose(50, 30)
     items = spark.createDataFrame([(1, f"{line} {rest}")], "item_id long, text string")
