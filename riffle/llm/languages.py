@@ -100,8 +100,13 @@ def learn_languages(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     the smallest hashes of their ids.  What reaches the driver is bounded: each
     language keeps only n-grams that ``LEAST_SHARE`` of its documents have.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.where("lang is not null").select("doc_id", "lang").withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample)
+    draw = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)).alias("draw")
+    labels = labels.where("lang is not null").select("doc_id", "lang", draw)
+    totals = labels.groupBy("lang").agg(F.count("*").alias("total"))
+    first = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    # Of a large language only about twice the sample is ranked, so that no task sees all of it.
+    drawn = labels.join(F.broadcast(totals), "lang").where(F.col("draw") * F.col("total") <= 2 * sample + 100)
+    chosen = drawn.select("doc_id", "lang", F.row_number().over(first).alias("place")).where(F.col("place") <= sample)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         langs = batch["lang"].dictionary_encode()
