@@ -84,16 +84,14 @@ def is_characteristic(name: str) -> Callable[[Column], Column]:
     return lambda r: r["CharacteristicName"] == F.lit(name)
 
 
-def is_raw_measurement(code: str = PRECOMPUTED_CODE) -> Callable[[Column], Column]:
-    """Predicate on a nested result: not a lab-stored mean; a null code fails too."""
-    return lambda r: r["StatisticalBaseCode"].isNotNull() & (
-        r["StatisticalBaseCode"] != F.lit(code)
-    )
+def is_raw_measurement(code: str = PRECOMPUTED_CODE, keep_null: bool = False) -> Callable[[Column], Column]:
+    """Predicate on a nested result: not a lab-stored mean; a null code fails too, unless ``keep_null``."""
+    return lambda r: F.coalesce(r["StatisticalBaseCode"] != F.lit(code), F.lit(keep_null))
 
 
-def raw_characteristic(name: str) -> Callable[[Column], Column]:
+def raw_characteristic(name: str, keep_null: bool = False) -> Callable[[Column], Column]:
     """Predicate: raw (not precomputed) results of one analyte."""
-    named, raw = is_characteristic(name), is_raw_measurement()
+    named, raw = is_characteristic(name), is_raw_measurement(keep_null=keep_null)
     return lambda r: named(r) & raw(r)
 
 
@@ -129,44 +127,48 @@ def raw_results(
     name: str = ECOLI,
     fields: Sequence[str] = ("StatisticalBaseCode", "ResultValue"),
     parent: Sequence[str] = _SAMPLE_PARENT,
+    keep_null: bool = False,
 ) -> DataFrame:
     """Raw results of one analyte: the filter and the precomputed-mean drop, fused.
 
-    Both predicates run on the nested array before it is exploded.
+    Both predicates run on the nested array before it is exploded.  Results
+    without a statistic code count as raw only with ``keep_null``.
     """
     return select_results(
-        activities, parent=parent, fields=fields, where=raw_characteristic(name)
+        activities, parent=parent, fields=fields, where=raw_characteristic(name, keep_null)
     )
 
 
-def project_samples(results: DataFrame) -> DataFrame:
-    """Narrow results to site, date text and value text, renamed, unchanged."""
+def project_samples(results: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Narrow results to site, date text and value text, renamed, unchanged; ``carry`` columns stay too."""
     return results.select(
+        *carry,
         F.col("MonitoringLocationIdentifier").alias("site"),
         F.col("StartDate").alias("date_text"),
         F.col("ResultValue").alias("value_text"),
     )
 
 
-def type_samples(projected: DataFrame) -> DataFrame:
+def type_samples(projected: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Parse date and value text into a typed sample; unreadable text becomes null."""
     return projected.select(
+        *carry,
         "site",
         parse_sample_date("date_text").alias("date"),
         parse_value(strip_qualifiers("value_text")).alias("value"),
     )
 
 
-def clean_samples(activities: DataFrame, name: str = ECOLI) -> DataFrame:
+def clean_samples(activities: DataFrame, name: str = ECOLI, keep_null: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """The whole cleaning chain: raw results of one analyte as (site, date, value).
 
     Every activities row counts, repeated rows again; rows whose site, date or
-    value cannot be read are kept with nulls.  No shuffle: this is one
-    pipelined scan-and-project stage.
+    value cannot be read are kept with nulls.  ``carry`` names activity columns
+    to keep in front.  No shuffle: this is one pipelined scan-and-project stage.
     """
-    return raw_results(
-        activities, name, fields=("ResultValue",), parent=("MonitoringLocationIdentifier", "StartDate")
-    ).transform(project_samples).transform(type_samples)
+    parent = (*carry, "MonitoringLocationIdentifier", "StartDate")
+    raw = raw_results(activities, name, fields=("ResultValue",), parent=parent, keep_null=keep_null)
+    return type_samples(project_samples(raw, carry), carry)
 
 
 def sort_samples(samples_with_text: DataFrame) -> DataFrame:

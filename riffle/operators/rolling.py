@@ -101,6 +101,7 @@ def window_summary(
     top: int = C.WINDOW_SAMPLES,
     grid_dates: DataFrame | None = None,
     min_rows: int = 1,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Per grid cell: n rows, k sampled days, null count and the window's days.
 
@@ -121,6 +122,7 @@ def window_summary(
 
     ``grid_dates`` (a ``date`` column) replaces the evaluation dates derived
     from ``samples``; use it to recompute a subset of sites on the full grid.
+    ``cells`` (site, date) replaces the grid itself.
 
     ``n`` is computed for every cell with one pass over the frame; the day
     list, ``k`` and ``n_null`` only for cells with at least ``min_rows`` rows
@@ -135,7 +137,7 @@ def window_summary(
         F.lit(False).alias("is_cell"),
         F.collect_list(entry).over(frame).alias("recent"),
     )
-    grid = _grid(samples, grid_dates).select(
+    grid = (_grid(samples, grid_dates) if cells is None else cells).select(
         "site",
         F.unix_date("date").alias("day"),
         F.lit(True).alias("is_cell"),
@@ -147,7 +149,7 @@ def window_summary(
         .orderBy("day", "is_cell")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    cells = (
+    filled = (
         frames.unionByName(grid, allowMissingColumns=True)
         .select(
             "site",
@@ -164,7 +166,7 @@ def window_summary(
         F.lit(0).cast("long"),
         lambda acc, e: acc + F.when(e["day"] >= lower, e["n"]).otherwise(F.lit(0).cast("long")),
     )
-    listed = cells.select(
+    listed = filled.select(
         "site",
         "day",
         recent.alias("recent"),
@@ -204,9 +206,9 @@ def geometric_mean_of(values: Column) -> Column:
 
 
 def status_and_mean(
-    summary: DataFrame, keep: int = C.WINDOW_SAMPLES, digits: int = 1
+    summary: DataFrame, keep: int = C.WINDOW_SAMPLES, digits: int = 1, key: tuple[str, ...] = ("site", "date")
 ) -> DataFrame:
-    """Apply the gating rules to window summaries: (site, date, gmean, status).
+    """Apply the gating rules to window summaries: the ``key`` columns, gmean, status.
 
     The survivor array is computed once as a column; the status and the mean
     read it (Catalyst does not inline a non-trivial column used three times).
@@ -221,16 +223,14 @@ def status_and_mean(
         .otherwise(C.TRIMMED)
     )
     gated = summary.select(
-        "site",
-        "date",
+        *key,
         "n",
         "k",
         "n_null",
         F.when(F.col("n") >= keep, survivors(F.col("days_desc"), F.col("k"), keep)).alias("kept"),
     ).withColumn("status", status)
     return gated.select(
-        "site",
-        "date",
+        *key,
         F.when(F.col("status").isin(C.EXACT, C.TRIMMED), F.round(geometric_mean_of(kept), digits)).alias("gmean"),
         "status",
     )
@@ -242,17 +242,36 @@ def rolling_geomean(
     keep: int = C.WINDOW_SAMPLES,
     digits: int = 1,
     grid_dates: DataFrame | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Trailing ``days``-day, ``keep``-sample geometric mean for every grid cell.
 
     Input: samples (site, date, value).  Output: (site, date, gmean, status),
-    one row per site x sampled date (or x ``grid_dates`` when given).
+    one row per site x sampled date (or x ``grid_dates`` when given), or per
+    row of ``cells`` (site, date).
     """
-    return window_summary(samples, days, keep, grid_dates, min_rows=keep).transform(
+    return window_summary(samples, days, keep, grid_dates, min_rows=keep, cells=cells).transform(
         lambda s: status_and_mean(s, keep, digits)
     )
 
 
+def rolling_geomean_by(samples: DataFrame, group: str) -> DataFrame:
+    """The rolling mean of every group as if no other group had samples.
+
+    ``samples`` has the ``group`` column, site, date and value.  A site is
+    known by its group and name, and each group's sites meet only the dates
+    that the group sampled itself.  A null group is a group of its own.
+    """
+    grouped = samples.select(
+        group, F.when(F.col("site").isNotNull(), F.struct(F.col(group).alias("group"), "site")).alias("site"), "date", "value"
+    )
+    dates = grouped.where("date IS NOT NULL").select(F.col(group).alias("of"), "date").distinct()
+    sites = sample_sites(grouped)
+    cells = sites.join(dates, F.col("site.group").eqNullSafe(F.col("of"))).select("site", "date")
+    means = rolling_geomean(grouped.select("site", "date", "value"), cells=cells)
+    return means.select(F.col("site.group").alias(group), F.col("site.site").alias("site"), "date", "gmean", "status")
+
+
 # --- Window audit: the same windows, opened up row by row --------------------
 
 

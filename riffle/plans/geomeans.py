@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle import constants as C
+from riffle.functions.text import parse_sample_date, parse_value, strip_qualifiers
+from riffle.operators import merge as M
 from riffle.operators import reports as V
 from riffle.operators import rolling as W
+from riffle.operators.results import clean_samples, is_characteristic, select_results
 from riffle.plans.samples import BEACH_SITE, samples_of
 from riffle.session import materialize
+from riffle.sources.tables import read_activities
 
 # Sites left out of the static geometric-mean chart: the shared beach and two
 # stormwater ponds, which are reported separately.
@@ -39,6 +43,35 @@ def rolling_geomean_enterococcus(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_geomean(spark, folder, C.ENTEROCOCCUS)
 
 
+def rolling_geomean_by_org(spark: SparkSession, folder: str) -> DataFrame:
+    """The rolling mean per organisation, on its own sites and sampling dates."""
+    samples = clean_samples(read_activities(spark, folder), carry=("OrganizationIdentifier",))
+    return W.rolling_geomean_by(materialize(samples.withColumnRenamed("OrganizationIdentifier", "org")), "org")
+
+
+def null_code_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling means that change if results without a statistic code count as samples.
+
+    Both versions are evaluated only at cells that such a result can reach.
+    """
+    activities = read_activities(spark, folder)
+    default = materialize(clean_samples(activities))
+    kept = materialize(clean_samples(activities, keep_null=True))
+    cells = materialize(M.affected_cells(default, kept, M.changed_days(default, kept)))
+    before, after = (
+        W.rolling_geomean(M.samples_near(samples, at), cells=at.select("site", "date"))
+        for samples, at in ((default, cells.where("reason = 'window_changed'")), (kept, cells))
+    )
+    return M.change_log(before, after).select(
+        "site",
+        "date",
+        F.col("old_gmean").alias("gmean"),
+        F.col("old_status").alias("status"),
+        F.col("new_gmean").alias("kept_gmean"),
+        F.col("new_status").alias("kept_status"),
+    )
+
+
 def append_geomeans(spark: SparkSession, folder: str, site: str = BEACH_SITE) -> DataFrame:
     """Means computed in two batches -- one site, then all others -- and unioned.
 
@@ -154,10 +187,6 @@ def exceedance_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def geomean_vs_precomputed(spark: SparkSession, folder: str) -> DataFrame:
     """Lab-stored geometric means next to the computed rolling mean of that day."""
-    from riffle.functions.text import parse_sample_date, parse_value, strip_qualifiers
-    from riffle.operators.results import is_characteristic, select_results
-    from riffle.sources.tables import read_activities
-
     named = is_characteristic(C.ECOLI)
     stored = select_results(
         read_activities(spark, folder),

@@ -9,6 +9,7 @@ from riffle.constants import ECOLI
 from riffle.functions.text import parse_sample_date, parse_value, strip_qualifiers
 from riffle.operators import results as R
 from riffle.operators import summaries as S
+from riffle.operators import trends as T
 from riffle.sinks import default_output, publish_table, read_published
 from riffle.sources.tables import read_activities, read_locations
 
@@ -186,6 +187,11 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return S.approx_value_quantiles(samples_of(spark, folder))
 
 
+def site_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether E. coli levels rise or fall at each site, and how fast."""
+    return T.site_trends(samples_of(spark, folder))
+
+
 def geometric_mean(spark: SparkSession, folder: str) -> DataFrame:
     return S.geometric_mean_by_year(samples_of(spark, folder))
 

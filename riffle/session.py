@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -65,3 +66,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+#: Rows that a join may copy to every executor; with a few short columns, some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def counted_small(df: DataFrame) -> DataFrame:
+    """``df``, computed once, marked for a broadcast join if it has at most ``BROADCAST_ROWS`` rows.
+
+    The planner does not know the size of checkpointed rows and would shuffle
+    the other side too.  Use it for few and short columns.
+    """
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

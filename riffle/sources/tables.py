@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from riffle.schemas import ACTIVITY
+from riffle.sinks import latest_version
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,8 +26,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_activities(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored activities with their nested results, declared schema."""
-    return spark.read.schema(ACTIVITY).parquet(table_path(folder, "activities"))
+    """Stored activities with their nested results, declared schema.
+
+    Of a table that a job published, the newest complete version is read.
+    """
+    path = table_path(folder, "activities")
+    return spark.read.schema(ACTIVITY).parquet(latest_version(spark, path) or path)
 
 
 def read_locations(spark: SparkSession, folder: str) -> DataFrame:
