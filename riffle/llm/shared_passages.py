@@ -1,27 +1,32 @@
 """Passages that documents share, also with small changes.
 
-Of every few runs of ``SEED_WORDS`` words one is a seed, chosen by its own words
-only, so copies of a passage have the same seeds.  Documents are compared with
-the first document that has one of their seeds, of their pairs of seeds some way
-apart, or of their runs of seeds as long as a passage.  The pairs and runs lead
-to documents with the whole passage where single seeds lead to others that have
-only a piece of it; all three keep the comparisons of a passage in thousands of
-documents linear.  Two documents are compared word by word, from every run of
-words they share, over differences in both directions.
+Documents are searched twice.  First, few and long seeds, chosen by their own
+words only so that copies have the same ones, lead each document to the first
+one that has them: this finds whole copies and little changed passages.  What
+is left of the texts is searched by short and dense seeds, by pairs of them some
+way apart, and by their runs as long as a passage.  The pairs and runs lead to
+documents with the whole passage where single seeds lead to others that have
+only a piece of it.  Every key leads to its first document alone, which keeps
+the comparisons of a passage in thousands of documents linear.
+
+Of two documents, the runs of words they share are chained: in order in both,
+with a cost for gaps, the best predecessor found in a Fenwick tree.  Chains are
+then aligned word by word, over differences in both directions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from riffle.llm.filters import texts_of
+from riffle.llm.filters import build_filter, passes, texts_of
 from riffle.llm.storage import stored
-from riffle.llm.textarrays import find_words, map_batches, mix, windows
+from riffle.llm.textarrays import Words, find_words, map_batches, mix, windows
 from riffle.sources.tables import read_table
 
 #: 50 words of which 40 agree have four in a row that do.
@@ -30,37 +35,69 @@ MIN_WORDS = 50
 MIN_AGREEMENT = 0.8
 #: Words that differ in a row at most inside a passage.
 MAX_GAP = 40
+#: What a word of gap costs a chain.
+GAP_COST = 0.1
+#: Words of a long seed, and how many places in a row have one at least.
+LONG_WORDS = 8
+SPREAD = 24
 #: Pairs of equal runs that are looked at together.
 BLOCK_PAIRS = 1 << 20
 
 
-def seeds(docs: DataFrame) -> DataFrame:
-    """The seeds of ``docs`` (doc_id, text): seed, id, at (in words).
+def short_seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(places, keys) of runs of ``SEED_WORDS`` words whose smallest word hash is the first or the last.
 
-    A run of words is a seed if its smallest word hash is the first or the last,
-    which holds for one of any ``SEED_WORDS - 1`` runs that follow each other.
+    This holds for one of any ``SEED_WORDS - 1`` runs that follow each other.
     """
+    keys, text = windows(words.hashes, SEED_WORDS), words.text_of_word()
+    n = len(keys)
+    least = np.minimum.reduce([words.hashes[j : j + n] for j in range(SEED_WORDS)])
+    ends = (words.hashes[:n] == least) | (words.hashes[SEED_WORDS - 1 : SEED_WORDS - 1 + n] == least)
+    at = np.flatnonzero(ends & (text[:n] == text[SEED_WORDS - 1 : SEED_WORDS - 1 + n]))
+    return at, keys[at]
+
+
+def long_seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(places, keys) of runs of ``LONG_WORDS`` words, the smallest key of every ``SPREAD`` in a row."""
+    keys, text = windows(words.hashes, LONG_WORDS), words.text_of_word()
+    n = len(keys)
+    inside = text[:n] == text[LONG_WORDS - 1 : LONG_WORDS - 1 + n]
+    if n < SPREAD:
+        return np.flatnonzero(inside), keys[inside]
+    around = np.lib.stride_tricks.sliding_window_view(np.where(inside, keys, np.iinfo(np.uint64).max), SPREAD)
+    at = np.unique(np.arange(len(around)) + around.argmin(axis=1))
+    at = at[inside[at]]
+    return at, keys[at]
+
+
+def seeds(texts: DataFrame, choose: Callable[[Words], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """The seeds of ``texts`` (id, text, and maybe ``covered``: spans of words to leave out): seed, id, at (in words)."""
 
     def sample(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         parts = []
+        covered = batch["covered"].to_pylist() if "covered" in batch.schema.names else None
         for words in find_words(batch["text"]):
-            keys = windows(words.hashes, SEED_WORDS)
-            if not len(keys):
-                continue
-            text, n = words.text_of_word(), len(keys)
-            least = np.minimum.reduce([words.hashes[j : j + n] for j in range(SEED_WORDS)])
-            ends = (words.hashes[:n] == least) | (words.hashes[SEED_WORDS - 1 :] == least)
-            at = np.flatnonzero(ends & (text[:n] == text[SEED_WORDS - 1 :]))
-            parts.append((words.first + text[at], at - words.bounds[text[at]], keys[at]))
-        if not parts:
-            return None
+            at, key = choose(words)
+            if covered:
+                out = np.zeros(len(words.hashes), bool)
+                for i, first in enumerate(words.bounds[:-1].tolist()):
+                    for span in covered[words.first + i] or ():
+                        out[first + span["first_word"] : first + span["last_word"]] = True
+                at, key = at[~out[at]], key[~out[at]]
+            text = words.text_of_word()[at] if len(at) else at
+            parts.append((words.first + text, at - words.bounds[text], key))
         row, at, key = (np.concatenate(c) for c in zip(*parts))
         return pa.RecordBatch.from_arrays(
             [pa.array(key.view(np.int64)), batch["id"].take(pa.array(row)), pa.array(at.astype(np.int32))], ["seed", "id", "at"]
         )
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
-    return rows.mapInArrow(map_batches(sample), "seed long, id long, at int")
+    return texts.mapInArrow(map_batches(sample), "seed long, id long, at int")
+
+
+def with_source(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` several documents have, with ``source``, the first of these; one shuffle."""
+    same = Window.partitionBy(key)
+    return rows.withColumns({"source": F.min("id").over(same), "last": F.max("id").over(same)}).where("source < last").drop("last")
 
 
 def linked_seeds(at: np.ndarray, seed: np.ndarray, min_words: int) -> np.ndarray:
@@ -83,11 +120,28 @@ def linked_seeds(at: np.ndarray, seed: np.ndarray, min_words: int) -> np.ndarray
     return np.unique(np.r_[runs, pairs])
 
 
-def candidates(docs: DataFrame, min_words: int) -> DataFrame:
-    """Pairs of documents to compare: id and source, an earlier document."""
-    found = seeds(docs)
-    lists = found.groupBy("seed").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
-    shared = found.join(lists.drop("last"), "seed").groupBy("id").agg(F.collect_list(F.struct("at", "seed", "source")).alias("seeds"))
+def long_candidates(docs: DataFrame) -> DataFrame:
+    """Pairs (id, source) of documents that share a long seed."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
+    return with_source(seeds(rows, long_seeds).select("seed", "id"), "seed").where("id > source").select("id", "source").distinct()
+
+
+def uncovered_texts(docs: DataFrame, passages: DataFrame) -> list[DataFrame]:
+    """The texts of ``docs``: those without ``passages`` as they are, the others with ``covered``, their spans."""
+    ids = build_filter(passages.select("doc_id"))
+
+    def select(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(~passes(ids, batch["id"].to_numpy(zero_copy_only=False).view(np.uint64))))
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
+    spans = passages.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("first_word", "last_word")).alias("covered"))
+    return [rows.mapInArrow(map_batches(select), "id long, text string"), texts_of(docs, passages.select("doc_id")).join(spans, "id", "left")]
+
+
+def short_candidates(texts: list[DataFrame], min_words: int) -> DataFrame:
+    """Pairs (id, source) of documents that share short seeds often enough."""
+    plain, partly = (seeds(t, short_seeds) for t in texts)
+    shared = with_source(plain.unionByName(partly), "seed").groupBy("id").agg(F.collect_list(F.struct("at", "seed", "source")).alias("seeds"))
 
     def link(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, sources, keys = [], [], []
@@ -107,12 +161,65 @@ def candidates(docs: DataFrame, min_words: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.concat_arrays(sources), pa.concat_arrays(keys)], ["id", "source", "key"])
 
     links = stored(shared.mapInArrow(map_batches(link), "id long, source long, key long"))
-    keyed = links.where("key is not null").select("id", "key")
-    first = keyed.groupBy("key").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last").drop("last")
-    further = keyed.join(first, "key").where("id > source").select("id", "source")
+    further = with_source(links.where("key is not null").select("id", "key"), "key").where("id > source").select("id", "source")
     return links.where("key is null").select("id", "source").union(further).distinct()
 
 
+class FenwickMaximum:
+    """The largest (value, item) at positions up to a bound, while values are added."""
+
+    def __init__(self, size: int):
+        self.best: list[tuple[float, int]] = [(-np.inf, -1)] * (size + 1)
+
+    def add(self, position: int, entry: tuple[float, int]) -> None:
+        position += 1
+        while position < len(self.best):
+            self.best[position] = max(self.best[position], entry)
+            position += position & -position
+
+    def up_to(self, position: int) -> tuple[float, int]:
+        found, position = (-np.inf, -1), position + 1
+        while position:
+            found = max(found, self.best[position])
+            position &= position - 1
+        return found
+
+
+def chains(segments: np.ndarray) -> list[list[int]]:
+    """Segments (place in x, place in y, words) in chains that are in order in both, best chain first.
+
+    A segment's score is its length and what is left of the best score before
+    it after the cost of the gap.  No more is passed on than the widest allowed
+    gap costs, so a long chain far away does not hide a near one.
+    """
+    if len(segments) == 1:
+        return [[0]]
+    x, y, n = (c.tolist() for c in segments.T)
+    ends = np.unique(segments[:, 1] + segments[:, 2])
+    place = np.searchsorted(ends, segments[:, 1] + segments[:, 2]).tolist()
+    bound = (np.searchsorted(ends, segments[:, 1], "right") - 1).tolist()
+    tree, score, before = FenwickMaximum(len(ends)), [0.0] * len(x), [-1] * len(x)
+    ended, k = np.argsort(segments[:, 0] + segments[:, 2], kind="stable").tolist(), 0
+    for i in np.argsort(segments[:, 0], kind="stable").tolist():
+        while x[ended[k]] + n[ended[k]] <= x[i]:
+            e = ended[k]
+            tree.add(place[e], (min(score[e], 2 * MAX_GAP * GAP_COST) + GAP_COST * (x[e] + n[e] + y[e] + n[e]), e))
+            k += 1
+        value, previous = tree.up_to(bound[i])
+        left = value - GAP_COST * (x[i] + y[i])
+        score[i], before[i] = (n[i] + left, previous) if left > 0 else (float(n[i]), -1)
+    out, used = [], [False] * len(x)
+    for i in np.argsort(-np.array(score), kind="stable").tolist():
+        chain = []
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append(i)
+            i = before[i]
+        if chain:
+            out.append(chain[::-1])
+    return out
+
+
 def common_run(x: np.ndarray, y: np.ndarray) -> int:
     """How many leading values agree."""
     at, step = 0, 32
@@ -213,9 +320,10 @@ def common_passages(x: np.ndarray, y: np.ndarray, min_words: int, min_agreement:
         by_diagonal = np.lexsort((a, b - a))
         a, b = a[by_diagonal], b[by_diagonal]
         first = np.flatnonzero(np.r_[True, (np.diff(b - a) != 0) | (np.diff(a) != 1)])
-        size = np.diff(np.r_[first, len(a)])
-        for k in np.argsort(-size, kind="stable").tolist():
-            i, j, last = int(a[first[k]]), int(b[first[k]]), int(a[first[k]] + size[k] + SEED_WORDS - 2)
+        segments = np.stack([a[first], b[first], np.diff(np.r_[first, len(a)]) + SEED_WORDS - 1], axis=1)
+        for k in (k for chain in chains(segments) for k in chain):
+            i, j, size = segments[k].tolist()
+            last = i + size - 1
             if (i, j) in seen or covered[i] and covered[last]:
                 continue
             back = [(i - u - n, j - v - n, n) for u, v, n in align(x[:i][::-1], y[:j][::-1])]
@@ -238,7 +346,13 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_agreement:
     Null and empty texts, rows without a doc_id and repeats within one document
     give none; rows that repeat a doc_id are one document.
     """
-    pairs = stored(candidates(docs, min_words))
+    copied = stored(compare_documents(docs, stored(long_candidates(docs)), min_words, min_agreement))
+    rest = stored(short_candidates(uncovered_texts(docs, copied), min_words))
+    return copied.unionByName(compare_documents(docs, rest, min_words, min_agreement)).distinct()
+
+
+def compare_documents(docs: DataFrame, pairs: DataFrame, min_words: int, min_agreement: float) -> DataFrame:
+    """The passages of each document ``id`` that its ``source`` has as well."""
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         rows = []
@@ -255,7 +369,6 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_agreement:
         pairs.join(texts, "id")
         .join(texts.withColumnsRenamed({"id": "source", "text": "source_text"}), "source")
         .mapInArrow(map_batches(compare), ", ".join(f"{n} {'double' if n == 'agreement' else 'long'}" for n in NAMES))
-        .distinct()
     )
 
 
