@@ -37,6 +37,8 @@ MIN_AGREEMENT = 0.8
 MAX_GAP = 40
 #: What a word of gap costs a chain.
 GAP_COST = 0.1
+#: How far the distance between two places may differ from that in the other document.
+SHIFT = 4
 #: Words of a long seed, and how many places in a row have one at least.
 LONG_WORDS = 8
 SPREAD = 24
@@ -95,13 +97,15 @@ def seeds(texts: DataFrame, choose: Callable[[Words], tuple[np.ndarray, np.ndarr
 
 
 def with_source(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` several documents have, with ``source``, the first of these; one shuffle."""
+    """Rows whose ``key`` several documents have, with the first of these and its place: source, source_at; one shuffle."""
     same = Window.partitionBy(key)
-    return rows.withColumns({"source": F.min("id").over(same), "last": F.max("id").over(same)}).where("source < last").drop("last")
+    first = F.min(F.struct("id", "at")).over(same).alias("first")
+    found = rows.select("*", first, F.max("id").over(same).alias("last")).where("first.id < last")
+    return found.select(*rows.columns, F.col("first.id").alias("source"), F.col("first.at").alias("source_at"))
 
 
-def linked_seeds(at: np.ndarray, seed: np.ndarray, min_words: int) -> np.ndarray:
-    """Keys of pairs of seeds up to a passage apart, and of all seeds within a passage's length.
+def linked_seeds(at: np.ndarray, seed: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(places, keys) of pairs of seeds up to a passage apart, and of all seeds within a passage's length.
 
     ``at`` is in order.  The partner of a seed is that with the smallest hash of both.
     """
@@ -109,21 +113,22 @@ def linked_seeds(at: np.ndarray, seed: np.ndarray, min_words: int) -> np.ndarray
     low, high = np.searchsorted(at, at + reach // 3), np.searchsorted(at, at + reach, "right")
     sums = np.r_[np.uint64(0), np.cumsum(mix(seed), dtype=np.uint64)]
     whole = at[high - 1] - at > reach - SEED_WORDS
-    runs = mix(sums[high] - sums[:-1])[whole]
+    starts, runs = at[whole], mix(sums[high] - sums[:-1])[whole]
     size = high - low
     own = np.repeat(np.arange(len(at)), size)
     if not len(own):
-        return runs
+        return starts, runs
     other = np.arange(len(own)) - np.repeat(np.cumsum(size) - size, size) + low[own]
     some = np.flatnonzero(size)
     pairs = np.minimum.reduceat(mix(mix(seed[own]) + seed[other]), (np.cumsum(size) - size)[some])
-    return np.unique(np.r_[runs, pairs])
+    keys, first = np.unique(np.r_[runs, pairs], return_index=True)
+    return np.r_[starts, at[some]][first], keys
 
 
 def long_candidates(docs: DataFrame) -> DataFrame:
     """Pairs (id, source) of documents that share a long seed."""
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
-    return with_source(seeds(rows, long_seeds).select("seed", "id"), "seed").where("id > source").select("id", "source").distinct()
+    return with_source(seeds(rows, long_seeds), "seed").where("id > source").select("id", "source").distinct()
 
 
 def uncovered_texts(docs: DataFrame, passages: DataFrame) -> list[DataFrame]:
@@ -139,30 +144,39 @@ def uncovered_texts(docs: DataFrame, passages: DataFrame) -> list[DataFrame]:
 
 
 def short_candidates(texts: list[DataFrame], min_words: int) -> DataFrame:
-    """Pairs (id, source) of documents that share short seeds often enough."""
+    """Pairs (id, source) of documents that share two short seeds, or two keys of linked seeds, as far apart in both."""
     plain, partly = (seeds(t, short_seeds) for t in texts)
-    shared = with_source(plain.unionByName(partly), "seed").groupBy("id").agg(F.collect_list(F.struct("at", "seed", "source")).alias("seeds"))
+    shared = with_source(plain.unionByName(partly), "seed").groupBy("id").agg(F.collect_list(F.struct("at", "seed", "source", "source_at")).alias("seeds"))
 
     def link(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, sources, keys = [], [], []
+        rows = []
         for doc, found in zip(batch["id"].to_pylist(), batch["seeds"]):
-            at, seed, source = (found.values.field(c).to_numpy() for c in ("at", "seed", "source"))
+            at, seed, source, source_at = (found.values.field(c).to_numpy().astype(np.int64) for c in ("at", "seed", "source", "source_at"))
             order = np.lexsort((seed, at))
             order = order[np.r_[True, (np.diff(at[order]) != 0) | (np.diff(seed[order]) != 0)]]
-            linked = linked_seeds(at[order].astype(np.int64), seed[order].view(np.uint64), min_words)
-            # Single seeds count if two of one source are within a passage's length.
-            order = order[np.lexsort((at[order], source[order]))]
-            near = (np.diff(source[order]) == 0) & (np.diff(at[order]) < min_words)
-            single = np.unique(source[order][1:][near])
+            places, keys = linked_seeds(at[order], seed[order].view(np.uint64), min_words)
+            # Single seeds count if two of one source are near each other on one diagonal, without a word in common.
+            order = order[np.lexsort((at[order], (at - source_at)[order], source[order]))]
+            at, source, shift = at[order], source[order], (at - source_at)[order]
+            single = []
+            for k in range(1, SEED_WORDS + 1):
+                apart = abs(at[k:] - at[:-k])
+                near = (source[k:] == source[:-k]) & (apart >= SEED_WORDS) & (apart < min_words) & (shift[k:] - shift[:-k] <= SHIFT)
+                single.append(source[k:][near])
+            single = np.unique(np.concatenate(single))
             single = single[single != doc]
-            ids.append(np.full(len(linked) + len(single), doc))
-            keys.append(pa.array(linked.view(np.int64))), keys.append(pa.nulls(len(single), pa.int64()))
-            sources.append(pa.nulls(len(linked), pa.int64())), sources.append(pa.array(single))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.concat_arrays(sources), pa.concat_arrays(keys)], ["id", "source", "key"])
+            none = pa.nulls(len(single), pa.int64())
+            rows.append([pa.array(np.full(len(keys), doc)), pa.nulls(len(keys), pa.int64()), pa.array(keys.view(np.int64)), pa.array(places)])
+            rows.append([pa.array(np.full(len(single), doc)), pa.array(single), none, none])
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*rows)], ["id", "source", "key", "at"])
 
-    links = stored(shared.mapInArrow(map_batches(link), "id long, source long, key long"))
-    further = with_source(links.where("key is not null").select("id", "key"), "key").where("id > source").select("id", "source")
-    return links.where("key is null").select("id", "source").union(further).distinct()
+    links = stored(shared.mapInArrow(map_batches(link), "id long, source long, key long, at long"))
+    further = with_source(links.where("key is not null").select("id", "key", "at"), "key").where("id > source")
+    # Neighbouring diagonals fall together in one of two overlapping rows of bands.
+    shift = F.col("at") - F.col("source_at")
+    bands = F.array(*(F.struct(F.lit(i).alias("row"), F.floor((shift + i * SHIFT) / (2 * SHIFT)).alias("band")) for i in (0, 1)))
+    twice = further.select("id", "source", F.explode(bands).alias("band")).groupBy("id", "source", "band").count().where("count > 1")
+    return links.where("key is null").select("id", "source").union(twice.select("id", "source")).distinct()
 
 
 class FenwickMaximum:
@@ -190,10 +204,9 @@ def chains(segments: np.ndarray) -> list[list[int]]:
 
     A segment's score is its length and what is left of the best score before
     it after the cost of the gap.  No more is passed on than the widest allowed
-    gap costs, so a long chain far away does not hide a near one.
+    gap costs, so a long chain far away does not hide a near one.  A single
+    segment of ``SEED_WORDS`` words is no chain: no passage is so thin.
     """
-    if len(segments) == 1:
-        return [[0]]
     x, y, n = (c.tolist() for c in segments.T)
     ends = np.unique(segments[:, 1] + segments[:, 2])
     place = np.searchsorted(ends, segments[:, 1] + segments[:, 2]).tolist()
@@ -210,6 +223,8 @@ def chains(segments: np.ndarray) -> list[list[int]]:
         score[i], before[i] = (n[i] + left, previous) if left > 0 else (float(n[i]), -1)
     out, used = [], [False] * len(x)
     for i in np.argsort(-np.array(score), kind="stable").tolist():
+        if score[i] <= SEED_WORDS:
+            break
         chain = []
         while i >= 0 and not used[i]:
             used[i] = True
@@ -346,8 +361,9 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_agreement:
     Null and empty texts, rows without a doc_id and repeats within one document
     give none; rows that repeat a doc_id are one document.
     """
-    copied = stored(compare_documents(docs, stored(long_candidates(docs)), min_words, min_agreement))
-    rest = stored(short_candidates(uncovered_texts(docs, copied), min_words))
+    pairs = stored(long_candidates(docs))
+    copied = stored(compare_documents(docs, pairs, min_words, min_agreement))
+    rest = stored(short_candidates(uncovered_texts(docs, copied), min_words).join(pairs, ["id", "source"], "left_anti"))
     return copied.unionByName(compare_documents(docs, rest, min_words, min_agreement)).distinct()
 
 
