@@ -35,8 +35,8 @@ MIN_WORDS = 50
 MIN_AGREEMENT = 0.8
 #: Words that differ in a row at most inside a passage.
 MAX_GAP = 40
-#: What a word of gap costs a chain.
-GAP_COST = 0.1
+#: What a word of gap costs a chain: the shortest run of words reaches over the widest gap.
+GAP_COST = SEED_WORDS / (2 * MAX_GAP)
 #: How far the distance between two places may differ from that in the other document.
 SHIFT = 4
 #: Words of a long seed, and how many places in a row have one at least.
@@ -46,6 +46,21 @@ SPREAD = 24
 BLOCK_PAIRS = 1 << 20
 
 
+def not_repeating(hashes: np.ndarray, size: int, text: np.ndarray | None = None) -> np.ndarray:
+    """False for most runs of ``size`` words that are all the same word.
+
+    One word over and over would match itself at every place; every
+    ``4 * SEED_WORDS``-th place from its first one is enough.
+    """
+    changes = np.r_[True, hashes[1:] != hashes[:-1]]
+    if text is not None:
+        changes[1:] |= text[1:] != text[:-1]
+    place = np.arange(len(hashes))
+    begin = np.maximum.accumulate(np.where(changes[: len(hashes)], place, 0))
+    n = max(0, len(hashes) - size + 1)
+    return (begin[size - 1 :][:n] > place[:n]) | ((place - begin)[:n] % (4 * SEED_WORDS) == 0)
+
+
 def short_seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """(places, keys) of runs of ``SEED_WORDS`` words whose smallest word hash is the first or the last.
 
@@ -55,7 +70,7 @@ def short_seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
     n = len(keys)
     least = np.minimum.reduce([words.hashes[j : j + n] for j in range(SEED_WORDS)])
     ends = (words.hashes[:n] == least) | (words.hashes[SEED_WORDS - 1 : SEED_WORDS - 1 + n] == least)
-    at = np.flatnonzero(ends & (text[:n] == text[SEED_WORDS - 1 : SEED_WORDS - 1 + n]))
+    at = np.flatnonzero(ends & (text[:n] == text[SEED_WORDS - 1 : SEED_WORDS - 1 + n]) & not_repeating(words.hashes, SEED_WORDS, text))
     return at, keys[at]
 
 
@@ -63,7 +78,7 @@ def long_seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """(places, keys) of runs of ``LONG_WORDS`` words, the smallest key of every ``SPREAD`` in a row."""
     keys, text = windows(words.hashes, LONG_WORDS), words.text_of_word()
     n = len(keys)
-    inside = text[:n] == text[LONG_WORDS - 1 : LONG_WORDS - 1 + n]
+    inside = (text[:n] == text[LONG_WORDS - 1 : LONG_WORDS - 1 + n]) & not_repeating(words.hashes, LONG_WORDS, text)
     if n < SPREAD:
         return np.flatnonzero(inside), keys[inside]
     around = np.lib.stride_tricks.sliding_window_view(np.where(inside, keys, np.iinfo(np.uint64).max), SPREAD)
@@ -200,18 +215,17 @@ class FenwickMaximum:
 
 
 def chains(segments: np.ndarray) -> list[list[int]]:
-    """Segments (place in x, place in y, words) in chains that are in order in both, best chain first.
+    """Segments (place in x, place in y, words) in chains that are in order in both, that with most words first.
 
     A segment's score is its length and what is left of the best score before
     it after the cost of the gap.  No more is passed on than the widest allowed
-    gap costs, so a long chain far away does not hide a near one.  A single
-    segment of ``SEED_WORDS`` words is no chain: no passage is so thin.
+    gap costs, so a long chain far away does not hide a near one.
     """
     x, y, n = (c.tolist() for c in segments.T)
     ends = np.unique(segments[:, 1] + segments[:, 2])
     place = np.searchsorted(ends, segments[:, 1] + segments[:, 2]).tolist()
     bound = (np.searchsorted(ends, segments[:, 1], "right") - 1).tolist()
-    tree, score, before = FenwickMaximum(len(ends)), [0.0] * len(x), [-1] * len(x)
+    tree, score, before, words = FenwickMaximum(len(ends)), [0.0] * len(x), [-1] * len(x), list(n)
     ended, k = np.argsort(segments[:, 0] + segments[:, 2], kind="stable").tolist(), 0
     for i in np.argsort(segments[:, 0], kind="stable").tolist():
         while x[ended[k]] + n[ended[k]] <= x[i]:
@@ -220,11 +234,11 @@ def chains(segments: np.ndarray) -> list[list[int]]:
             k += 1
         value, previous = tree.up_to(bound[i])
         left = value - GAP_COST * (x[i] + y[i])
-        score[i], before[i] = (n[i] + left, previous) if left > 0 else (float(n[i]), -1)
+        score[i] = n[i] + max(left, 0.0)
+        if left > 0:
+            before[i], words[i] = previous, n[i] + words[previous]
     out, used = [], [False] * len(x)
-    for i in np.argsort(-np.array(score), kind="stable").tolist():
-        if score[i] <= SEED_WORDS:
-            break
+    for i in np.argsort(-np.array(words), kind="stable").tolist():
         chain = []
         while i >= 0 and not used[i]:
             used[i] = True
@@ -251,6 +265,10 @@ def common_run(x: np.ndarray, y: np.ndarray) -> int:
 
 def next_agreement(x: np.ndarray, y: np.ndarray) -> tuple[int, int] | None:
     """The nearest places, at most ``MAX_GAP`` words on, from which three words agree again."""
+    # The usual difference is one other word.
+    u, v = x[:4].tolist(), y[:4].tolist()
+    if len(u) == len(v) == 4 and u[1:] == v[1:] and u[:3] != v[1:] and u[1:] != v[:3]:
+        return 1, 1
     for reach in (6, MAX_GAP):
         same = x[: reach + 3, None] == y[None, : reach + 3]
         i, j = np.nonzero(same[:-2, :-2] & same[1:-1, 1:-1] & same[2:, 2:])
@@ -322,10 +340,14 @@ def common_passages(x: np.ndarray, y: np.ndarray, min_words: int, min_agreement:
     A place of x is given once, however often y repeats it.
     """
     wanted, keys = windows(x, SEED_WORDS), windows(y, SEED_WORDS)
-    order = np.argsort(keys)
+    order = np.flatnonzero(not_repeating(y, SEED_WORDS))
+    order = order[np.argsort(keys[order])]
     keys = keys[order]
     low = np.searchsorted(keys, wanted)
-    count = np.searchsorted(keys, wanted, "right") - low
+    usable = not_repeating(x, SEED_WORDS)
+    count = (np.searchsorted(keys, wanted, "right") - low) * usable
+    # With so few differences, not all words that agree can be in runs shorter than a seed.
+    least = min_words * (min_agreement - (SEED_WORDS - 1) * (1 - min_agreement)) - 1e-6
     todo, covered, seen, found = np.flatnonzero(count), np.zeros(len(x), bool), set(), set()
     while len(todo):
         total = np.cumsum(count[todo])
@@ -336,9 +358,12 @@ def common_passages(x: np.ndarray, y: np.ndarray, min_words: int, min_agreement:
         a, b = a[by_diagonal], b[by_diagonal]
         first = np.flatnonzero(np.r_[True, (np.diff(b - a) != 0) | (np.diff(a) != 1)])
         segments = np.stack([a[first], b[first], np.diff(np.r_[first, len(a)]) + SEED_WORDS - 1], axis=1)
-        for k in (k for chain in chains(segments) for k in chain):
-            i, j, size = segments[k].tolist()
-            last = i + size - 1
+        # A segment that ends where one word begins to repeat may be much longer than it looks.
+        onward = np.minimum(segments[:, 0] + segments[:, 2] - SEED_WORDS + 1, len(usable) - 1)
+        size = segments[:, 2] + np.where(usable[onward], 0, min_words)
+        for k in (k for chain in chains(segments) if size[chain].sum() >= least for k in chain):
+            i, j, n = segments[k].tolist()
+            last = i + n - 1
             if (i, j) in seen or covered[i] and covered[last]:
                 continue
             back = [(i - u - n, j - v - n, n) for u, v, n in align(x[:i][::-1], y[:j][::-1])]
