@@ -5,7 +5,9 @@ Each distinct shingle set gets a signature of minima and is posted under the
 agree in at least ``MIN_POSTED`` of these must meet in a list outside the
 ``MIN_POSTED - 1`` longest lists of each, so those longest lists are skipped.
 Sets that meet have their collisions counted over the whole signature, and
-those with enough are compared on their full shingle sets.
+those with enough are compared on their full shingle sets.  A parity sketch of
+each set first rules out pairs with too many shingles that only one side has;
+it never rules out a similar pair.
 
 No list is paired with itself.  Every member is first compared with its
 list's smallest id only, then with a few random members; the sets that are
@@ -34,8 +36,10 @@ POSTED = 32
 #: Of pairs of sets with similarity 0.8, about 1 in 10,000 agrees in fewer of the posted coordinates.
 MIN_POSTED = 16
 #: Signatures keep one bit per coordinate, so sets of similarity s differ in (1 - s) / 2 of the bits.
-#: Pairs may differ in this many standard deviations more; about 1 in 2,000 does.
-DEVIATIONS = 3.3
+#: Pairs may differ in this many standard deviations more; about 3 in a million do.
+DEVIATIONS = 4.5
+#: Bits of a parity sketch.
+PARITIES = 512
 #: Rounds in which members meet random members of their lists, and how many of them.
 ROUNDS = 1
 HEADS = 4
@@ -43,16 +47,18 @@ ROWS_AT_ONCE = 256
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, set_key (equal for equal sets), postings and signature.
+    """Per row of ``docs``: doc_id, n_shingles, set_key (equal for equal sets), postings, signature and parities.
 
     A posting stands for a coordinate and its minimum, a signature is one bit of
-    each minimum.  A text without words has a null set_key and empty arrays.
+    each minimum.  Each bit of ``parities`` tells whether an odd number of
+    shingles hash to it, so two sets differ in at least as many shingles as
+    their parities differ in bits.  A text without words has a null set_key and empty arrays.
     """
     multipliers = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
     tags = mix(multipliers)
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, keys, least = [], [], []
+        sizes, keys, least, odd = [], [], [], []
         for words in find_words(batch["text"]):
             for values in shingle_sets(words, shingle_words):
                 sizes.append(len(values))
@@ -61,6 +67,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                     # In slices, so that a long text takes no more memory than a short one.
                     slices = [(values[None, i : i + 512] * multipliers[:, None]).min(axis=1) for i in range(0, len(values), 512)]
                     least.append(np.minimum.reduce(slices))
+                    odd.append(np.bincount((values % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1)
                 else:
                     keys.append(None)
         filled = np.array([k is not None for k in keys])
@@ -77,12 +84,14 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 pa.array(keys, pa.binary()),
                 lists(values[:, :POSTED].view(np.int64)),
                 lists(np.packbits((values & np.uint64(1)).astype(bool), axis=1).view(np.int64)),
+                lists(np.packbits(np.array(odd, bool).reshape(-1, PARITIES), axis=1).view(np.int64)),
             ],
-            ["doc_id", "n_shingles", "set_key", "postings", "signature"],
+            ["doc_id", "n_shingles", "set_key", "postings", "signature", "parities"],
         )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        map_batches(sign), "doc_id long, n_shingles long, set_key binary, postings array<long>, signature array<long>"
+        map_batches(sign),
+        "doc_id long, n_shingles long, set_key binary, postings array<long>, signature array<long>, parities array<long>",
     )
 
 
@@ -135,12 +144,22 @@ def pairs_with_random_heads(apart: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def differing_bits(name: str, words: int) -> Column:
+    """In how many bits the arrays ``name`` of the sides a and b differ."""
+    counts = [F.bit_count(F.col(f"{name}_a")[i].bitwiseXOR(F.col(f"{name}_b")[i])) for i in range(words)]
+    return sum(counts[1:], counts[0])
+
+
 def enough_collisions(similarity: float) -> Column:
-    """Whether sizes and signatures of the sides a and b allow for the similarity."""
+    """Whether sizes, parities and signatures of the sides a and b allow for the similarity."""
+    percent = round(100 * similarity)
     expected = (1 - similarity) / 2
     most = COORDINATES * expected + DEVIATIONS * (COORDINATES * expected * (1 - expected)) ** 0.5
-    differing = [F.bit_count(F.col("signature_a")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(COORDINATES // 64)]
-    return (F.least("size_a", "size_b") >= (similarity - 1e-9) * F.greatest("size_a", "size_b")) & (sum(differing[1:], differing[0]) <= int(most))
+    return (
+        (F.least("size_a", "size_b") >= (similarity - 1e-9) * F.greatest("size_a", "size_b"))
+        & ((100 + percent) * differing_bits("parities", PARITIES // 64) <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+        & (differing_bits("signature", COORDINATES // 64) <= int(most))
+    )
 
 
 def on_side(table: DataFrame, side: str) -> DataFrame:
@@ -150,7 +169,7 @@ def on_side(table: DataFrame, side: str) -> DataFrame:
 def pairs_across_components(apart: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """The promising pairs of members of one list in different components, each from one list only."""
     own = apart.groupBy("id").agg(F.sort_array(F.collect_set("posting")).alias("lists"))
-    members = apart.join(own.join(classes.select("id", "size", "signature"), "id"), "id")
+    members = apart.join(own.join(classes.select("id", "size", "signature", "parities"), "id"), "id")
     promising = (
         F.expr("posting_a = posting_b and component_a < component_b")
         & enough_collisions(similarity)
@@ -185,7 +204,7 @@ def near_duplicate_groups(
         .agg(
             F.min("doc_id").alias("id"),
             F.min("n_shingles").alias("size"),
-            F.min_by(F.struct("postings", "signature"), "doc_id").alias("own"),
+            F.min_by(F.struct("postings", "signature", "parities"), "doc_id").alias("own"),
         )
         .select("set_key", "id", "size", "own.*")
     )
@@ -202,7 +221,7 @@ def near_duplicate_groups(
     def similar(pairs: DataFrame) -> DataFrame:
         """Count collisions over whole signatures, then compare full sets."""
         for side in "ab":
-            own = on_side(classes.select("id", "size", "signature"), side).withColumnRenamed(f"id_{side}", side)
+            own = on_side(classes.select("id", "size", "signature", "parities"), side).withColumnRenamed(f"id_{side}", side)
             pairs = pairs.join(own, side)
         return confirm_links(pairs.where(enough_collisions(similarity)).select("a", "b"), docs, shingle_words, similarity)
 
