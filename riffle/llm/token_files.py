@@ -170,7 +170,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     before = F.coalesce(F.sum("n_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
         files.select("file", "part", before.alias("before"))
-        .repartition("part")
+        .repartition(max(1, files.count()))  # A task per file; without a number, small rows are merged into one task.
         .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
     )
 

@@ -253,7 +253,9 @@ def read_archives(files: DataFrame, with_payload: bool = False) -> DataFrame:
                     at += length
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in records], arrow[kinds.get(n, "long")]) for n in names], names)
 
-    ranges = record_ranges(files).repartition("file", "start")
+    # As many tasks as wrote the archives; without a number, the small rows are merged into one task.
+    tasks = max(1, files.count())
+    ranges = record_ranges(files.repartition(tasks)).repartition(tasks)
     return ranges.mapInArrow(read, ", ".join(f"{n} {kinds.get(n, 'long')}" for n in names))
 
 
