@@ -33,14 +33,24 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("cc-by", "Licensed under CC BY 4.0."),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0."),
     ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
     ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 #: Shortest run of words that counts as a match, and the share of a template that makes its label.
 LEAST_RUN = 4
 LEAST_COVER = 0.6
+#: Templates of up to this many words are notices.  One word can tell two of them apart, so they count only if quoted whole.
+NOTICE_WORDS = 12
 
 
 class SuffixAutomaton:
@@ -104,6 +114,8 @@ def covered_shares(runs: list[tuple[int, int, int]], automaton: SuffixAutomaton,
     """Per template the largest share covered by runs that follow each other in the text and in the template.
 
     A later run may continue a chain after a gap of at most a template's length.
+    Words that it shares with the chain's last run count once.  Notices are
+    covered by a single run.
     """
     chains: dict[int, list[tuple[int, int, int]]] = {}
     best: dict[int, float] = {}
@@ -111,9 +123,9 @@ def covered_shares(runs: list[tuple[int, int, int]], automaton: SuffixAutomaton,
         if size < LEAST_RUN:
             continue
         for number, place in set(automaton.ends[state]):
-            first, open_chains = place - size + 1, chains.setdefault(number, [])
-            before = [c for at, last, c in open_chains if last < first and end - size - at <= sizes[number]]
-            covered = size + max(before, default=0)
+            open_chains = chains.setdefault(number, [])
+            longer = [c + min(size, end - at, place - last) for at, last, c in open_chains if last < place and end - size - at <= sizes[number]]
+            covered = max([size, *longer]) if sizes[number] > NOTICE_WORDS else size
             open_chains[:] = [c for c in open_chains if end - c[0] <= 2 * sizes[number]] + [(end, place, covered)]
             best[number] = max(best.get(number, 0.0), covered / sizes[number])
     return best
@@ -125,7 +137,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     Returns n_words; n_base, first_word and last_word: the number of places of
     ``PHRASES``, the smallest and the largest of their first words (null without
     any); base_labels: labels of these phrases; labels: these and the labels of
-    templates covered to at least ``LEAST_COVER``; score: the largest covered
+    templates covered to at least ``LEAST_COVER`` (notices: in whole); score: the largest covered
     share of a template.  A null or empty text has no words and no labels.
     """
     sequences = [words_of(text).tolist() for _, text in TEMPLATES]
@@ -164,7 +176,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
                 base = places.get(i, [])
                 shares = covered_shares(runs[i], automaton, sizes) if i in runs else {}
                 named = {label for _, label in base}
-                quoted = {TEMPLATES[k][0] for k, share in shares.items() if share >= LEAST_COVER}
+                quoted = {TEMPLATES[k][0] for k, share in shares.items() if share >= (LEAST_COVER if sizes[k] > NOTICE_WORDS else 1)}
                 at = [a for a, _ in base]
                 score = float(min(1.0, max(shares.values(), default=0.0)))
                 rows.append((n, len(at), min(at, default=None), max(at, default=None), ",".join(sorted(named)), ",".join(sorted(named | quoted)), score))
