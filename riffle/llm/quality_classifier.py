@@ -91,21 +91,24 @@ def sampled_features(docs: DataFrame, labels: DataFrame, size: int) -> list:
 
     chosen = labels.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     return (
-        docs.join(F.broadcast(chosen), "doc_id")
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
         .select(F.col("label").cast("int"), "text")
         .mapInArrow(map_batches(count), "label int, buckets binary, shares binary")
         .collect()
     )
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text) with ``score``, the probability of label 1.
+def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, column: str = "score") -> DataFrame:
+    """Every row of ``docs`` (doc_id, text) with ``column``, the probability of label 1.
 
     ``labels`` has doc_id and label (0, 1 or null); at most ``sample`` of them,
     drawn by a hash of their ids, are learned from.  The score depends on the
     text alone: a null or empty text gets that of a text without features, and
-    without any labels every score is 0.5.
+    without any labels every score is 0.5.  Repeated rows get equal scores.  All
+    other columns stay, but one that is named ``column`` is replaced.
     """
+    docs = docs.drop(column)
     rows = sampled_features(docs, labels, sample)
     texts = [(np.frombuffer(r.buckets, np.int32), np.frombuffer(r.shares, np.float32)) for r in rows]
     vectors, layer = train(texts, np.array([r.label for r in rows], int)) if rows else (np.zeros((1 << BITS, DIMENSIONS)), np.zeros((2, DIMENSIONS + 1)))
@@ -121,9 +124,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
                 total += np.diff(np.r_[0, np.cumsum(value[buckets], dtype=np.float64)][at])
                 number += np.diff(at)
             scores.append(1 / (1 + np.exp(-(total / np.maximum(number, 1) + constant))))
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))], [*batch.schema.names, "score"])
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))], [*batch.schema.names, column])
 
-    return docs.mapInArrow(map_batches(score), f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in docs.schema)}, score double")
+    return docs.mapInArrow(map_batches(score), f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in docs.schema)}, `{column}` double")
 
 
 def fold(divisor: int, remainder: int) -> Column:

@@ -83,6 +83,18 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+def test_parities_never_rule_out_similar_sets(spark):
+    # A family around the threshold: every member changes some words of the same text.
+    rng, words = random.Random(8), prose(3, 150).split()
+    rows = [(i, " ".join(rng.choice(WORDS) if rng.random() < 0.06 else w for w in words)) for i in range(60)]
+    sets = {i: shingles(t) for i, t in rows}
+    signed = near_duplicates.signatures(documents(spark, rows), 2).select("doc_id", "parities").collect()
+    bits = {r.doc_id: [p & (1 << 64) - 1 for p in r.parities] for r in signed}
+    for a in sets:
+        for b in sets:
+            assert sum((x ^ y).bit_count() for x, y in zip(bits[a], bits[b])) <= len(sets[a] ^ sets[b])
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     found = [tuple(r) for r in near_duplicates.near_duplicate_groups(odd).select("doc_id", "component_id", "kept").collect()]
     expected = [(1, 1, True), (2, 2, True), (3, 3, True), (4, 4, True), (5, 5, True), (6, 6, True), (7, 1, False), (7, 1, False), (None, None, True)]
@@ -219,6 +231,24 @@ def test_licences(spark, odd, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_licence_notices_are_told_apart(spark):
+    kinds = ["", "-SA", "-ND", "-NC", "-NC-SA", "-NC-ND"]
+    rows = [(i, f"{prose(i, 5)} Licensed under CC BY{kind} 4.0. {prose(9, 5)}") for i, kind in enumerate(kinds)]
+    long = {"": "", "-NC": "-NonCommercial", "-SA": "-ShareAlike"}
+    rows += [(10 + i, f"licensed under a Creative Commons Attribution{long[k]} 4.0 International License") for i, k in enumerate(long)]
+    found = {r.doc_id: r.labels for r in licences.scan_licences(documents(spark, rows)).collect()}
+    assert found == {i: f"cc-by{k.lower()}" for i, k in [*enumerate(kinds), *((10 + i, k) for i, k in enumerate(long))]}
+
+
+def test_words_in_two_runs_cover_a_template_once():
+    sequence = list(range(20))
+    automaton = licences.SuffixAutomaton([sequence])
+    share = lambda text: licences.covered_shares(list(automaton.longest_runs(text)), automaton, [20])[0]
+    assert share(sequence[:8]) == 0.4
+    assert share(sequence[:8] + [99] + sequence[4:12]) == pytest.approx(0.6)
+    assert share(sequence[:8] + [99] + sequence[10:]) == pytest.approx(0.9)
+
+
 def test_suffix_automaton_finds_longest_runs():
     rng = random.Random(6)
     texts = [[rng.randrange(3) for _ in range(25)] for _ in range(3)]
