@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before it kept, and the folder of
-the other tables.  All but the last return documents with their own columns.
+the other tables.  All but the last return documents with their own columns,
+whatever further columns there are.  Null and empty texts, repeated rows and
+empty tables are allowed: texts without words are judged like any other by the
+classifier, and no later stage drops them.
 """
 
 from __future__ import annotations
@@ -22,7 +25,10 @@ from riffle.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier gives a score of at least 0.7."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    return score_quality(docs, labels).where("score >= 0.7").drop("score")
+    column = "quality_score"
+    while column in docs.columns:
+        column += "_"
+    return score_quality(docs, labels, column=column).where(F.col(column) >= 0.7).drop(column)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,6 +40,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one has; n_chars follows the text."""
     rest = without_passages(docs, shared_passages(docs))
+    if "n_chars" not in docs.columns:
+        return rest
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
