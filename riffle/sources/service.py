@@ -71,6 +71,12 @@ def request_uri(base: Column | str, org: Column, sites: Column, min_date: Column
     )
 
 
+def request_text(base: str, org: str, sites: str, min_date: str, max_date: str) -> str:
+    """``request_uri`` of a single request."""
+    query = f"OrganizationIdentifiersCsv={org}&MonitoringLocationIdentifiersCsv={sites}&MinDate={min_date}&MaxDate={max_date}"
+    return f"{base}{RESULTS_PATH}?{query}"
+
+
 def utc_stamp(epoch_seconds: float | None = None) -> str:
     """Current UTC time as the service expects it, e.g. '01/02/2024 03:04:05 PM'."""
     return time.strftime("%m/%d/%Y %I:%M:%S %p", time.gmtime(epoch_seconds))
@@ -153,6 +159,31 @@ FETCH_SCHEMA = T.StructType(
 )
 
 
+def attempts(
+    uri: str, transport: Transport, key: str, user: str, max_attempts: int, retry_wait: float
+) -> Iterator[tuple[int, str, Reply, str]]:
+    """Send a signed GET until it succeeds: (attempt, stamp, reply, outcome) of each try.
+
+    Each try is signed with a fresh stamp.  The last one is 'ok' (status 200)
+    or 'failed', earlier ones are 'retried'.  The wait before a retry starts at
+    ``retry_wait`` seconds and doubles each time.
+    """
+    for attempt in range(1, max_attempts + 1):
+        stamp = utc_stamp()
+        headers = {
+            "Content-Type": "application/json",
+            "X-UserID": user,
+            "X-Stamp": stamp,
+            "X-Signature": signature(key, user, stamp, uri),
+        }
+        reply = transport(uri, headers, attempt)
+        if reply.status == 200 or attempt == max_attempts:
+            yield attempt, stamp, reply, "ok" if reply.status == 200 else "failed"
+            return
+        yield attempt, stamp, reply, "retried"
+        time.sleep(retry_wait * 2 ** (attempt - 1))
+
+
 def fetch_batches(
     batches: DataFrame,
     transport: Transport,
@@ -177,26 +208,12 @@ def fetch_batches(
         key = secret()
         for frame in frames:
             for row in frame.itertuples(index=False):
-                for attempt in range(1, max_attempts + 1):
-                    stamp = utc_stamp()
-                    headers = {
-                        "Content-Type": "application/json",
-                        "X-UserID": user,
-                        "X-Stamp": stamp,
-                        "X-Signature": signature(key, user, stamp, row.uri),
-                    }
-                    reply = transport(row.uri, headers, attempt)
-                    ok = reply.status == 200
-                    last = ok or attempt == max_attempts
-                    outcome = "ok" if ok else ("failed" if last else "retried")
+                for attempt, stamp, reply, outcome in attempts(row.uri, transport, key, user, max_attempts, retry_wait):
                     received_at = pd.Timestamp.now(tz="UTC").tz_localize(None)
                     yield pd.DataFrame(
                         [(row.org_id, row.location_ids, row.min_date, row.max_date, row.uri, attempt, stamp,
                           reply.status, reply.content_type, reply.body, received_at, outcome)],
                         columns=FETCH_SCHEMA.fieldNames(),
                     )
-                    if last:
-                        break
-                    time.sleep(retry_wait * 2 ** (attempt - 1))
 
     return batches.select("org_id", "location_ids", "min_date", "max_date", "uri").mapInPandas(run, FETCH_SCHEMA)
