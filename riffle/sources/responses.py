@@ -33,17 +33,29 @@ def is_json(body: Column) -> Column:
     return rest.eqNullSafe(F.array(F.lit(_END)))
 
 
+def elements_of(body: Column) -> Column:
+    """The elements of a body that is one complete JSON array, each as text; else null.
+
+    Splits and validates in one parse, by the same closing element as :func:`is_json`.
+    """
+    wrapped = F.concat(F.lit("["), body, F.lit(f',["{_END}"]]'))
+    parts = F.array(F.from_json(wrapped, f"array<{_TEXTS}>", _STRICT))
+    # The parse is an argument here, so that it runs once however often it is looked at.
+    return F.transform(parts, lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1)) == F.array(F.lit(_END))), F.get(p, F.lit(0))))[0]
+
+
 def is_json_array(body: Column) -> Column:
     """True when ``body`` is a complete JSON text whose top level is an array."""
-    return F.coalesce(body.rlike(r"^[ \t\n\r]*\["), F.lit(False)) & is_json(body)
+    return elements_of(body).isNotNull()
 
 
 def rejection_reason(status: Column, body: Column) -> Column:
     """Why a response cannot be parsed: status, invalid_json, not_array; else null."""
     return (
         F.when(F.coalesce(status != 200, F.lit(True)), F.lit("status"))
-        .when(~is_json(body), F.lit("invalid_json"))
-        .when(~is_json_array(body), F.lit("not_array"))
+        .when(is_json_array(body), F.lit(None))
+        .when(is_json(body), F.lit("not_array"))
+        .otherwise(F.lit("invalid_json"))
     )
 
 
@@ -67,8 +79,9 @@ def quarantine(responses: DataFrame) -> DataFrame:
     )
 
 
-def _results(text: Column) -> Column:
-    """The results array of an activity, one struct per element."""
+def _results_one_by_one(activity: Column) -> Column:
+    """The results array of an activity's text, null for each element that is no object."""
+    text = F.from_json(activity, "Results string")["Results"]
     return F.transform(F.from_json(text, _TEXTS), lambda element: F.from_json(element, RESULT))
 
 
@@ -77,16 +90,18 @@ def parse_bodies(responses: DataFrame, keep: tuple[str, ...] = ("response_id",))
     ``activity_no`` (1-based position) and the activity fields as text.
 
     Elements are split first and parsed one by one, so an element that is no
-    object costs only its own fields (null), never its neighbours.
+    object costs only its own fields (null), never its neighbours.  Results are
+    parsed along with their activity, and one by one only if that gives none.
     """
-    elements = usable(responses).select(*keep, F.posexplode(F.from_json("body", _TEXTS)).alias("pos", "element"))
-    parsed = elements.select(*keep, "pos", F.from_json("element", RESPONSE_ACTIVITY).alias("a"))
+    ok = responses.where("status_code = 200")
+    elements = ok.select(*keep, F.posexplode(elements_of(F.col("body"))).alias("pos", "element"))
+    parsed = elements.select(*keep, "pos", "element", F.from_json("element", RESPONSE_ACTIVITY).alias("a"))
     return parsed.select(
         *keep,
         (F.col("pos") + 1).cast("long").alias("activity_no"),
         *[F.col("a")[f].alias(f) for f in ACTIVITY_TEXT_FIELDS],
         F.col("a.LastChangeDate").alias("LastChangeDate"),
-        _results(F.col("a.Results")).alias("Results"),
+        F.coalesce("a.Results", _results_one_by_one(F.col("element"))).alias("Results"),
     )
 
 
