@@ -83,16 +83,17 @@ class Words(dict):
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, special tokens read as plain text.
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does.
 
-    A word's ids depend on the blank before it in byte-level vocabularies;
+    A text with a special token written out, which gives that token's id, goes
+    to the tokenizer whole.  A word's ids depend on the blank before it in byte-level vocabularies;
     vocabularies with word ends drop blanks.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         keeps_blanks = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         pieces = Pieces(self.tokenizer, keeps_blanks)
         self.first = Words(pieces, "")
@@ -105,7 +106,7 @@ class TextEncoder:
             return b""
         first, *later = text.split(" ")
         try:
-            if later and first != first.rstrip():
+            if later and first != first.rstrip() or any(map(text.__contains__, self.added)):
                 raise KeyError(first)
             return self.first[first] + b"".join(map(self.later.__getitem__, later))
         except KeyError:

@@ -112,8 +112,7 @@ def test_connected_components_of_a_chain(spark):
 def test_encoder_equals_tokenizer(name):
     path, rng = tokens.tokenizer_path(name), random.Random(4)
     exact, ours = Tokenizer.from_file(path), tokens.TextEncoder(path)
-    exact.encode_special_tokens = True
-    bits = ["a", "The", "it's", "'s", "t", "'", "\n", " ", "  ", "\t", "\x1c", "é", "́", "ß", "İ", "ΟΔΟΣ", "½", "23", "_", "...", "<|endoftext|>", "中文", "WE'RE", "\r\n", "\n\n", " "]
+    bits = ["a", "The", "it's", "'s", "t", "'", "\n", " ", "  ", "\t", "\x1c", "é", "́", "ß", "İ", "ΟΔΟΣ", "½", "23", "_", "...", "<|endoftext|>", "<|startoftext|>", "中文", "WE'RE", "\r\n", "\n\n", " "]
     for _ in range(4000):
         text = "".join(rng.choice(bits) + rng.choice([" ", ""]) for _ in range(rng.randrange(9)))
         assert ours.encode(text) == struct.pack(f"<{len(i := exact.encode(text, add_special_tokens=False).ids)}I", *i), repr(text)
