@@ -52,12 +52,14 @@ def not_repeating(hashes: np.ndarray, size: int, text: np.ndarray | None = None)
     One word over and over would match itself at every place; every
     ``4 * SEED_WORDS``-th place from its first one is enough.
     """
+    n = max(0, len(hashes) - size + 1)
     changes = np.r_[True, hashes[1:] != hashes[:-1]]
+    if changes.all():
+        return np.ones(n, bool)
     if text is not None:
         changes[1:] |= text[1:] != text[:-1]
     place = np.arange(len(hashes))
     begin = np.maximum.accumulate(np.where(changes[: len(hashes)], place, 0))
-    n = max(0, len(hashes) - size + 1)
     return (begin[size - 1 :][:n] > place[:n]) | ((place - begin)[:n] % (4 * SEED_WORDS) == 0)
 
 
@@ -249,22 +251,34 @@ def chains(segments: np.ndarray) -> list[list[int]]:
     return out
 
 
-def common_run(x: np.ndarray, y: np.ndarray) -> int:
-    """How many leading values agree."""
-    at, step = 0, 32
-    while True:
-        u, v = x[at : at + step], y[at : at + step]
-        n = min(len(u), len(v))
-        differ = np.flatnonzero(u[:n] != v[:n])
-        if len(differ):
-            return at + int(differ[0])
-        at, step = at + n, 4 * step
-        if n < step // 4:
-            return at
+class Differences:
+    """The places where two texts differ, found a stretch at a time and kept while one diagonal is followed."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray):
+        self.x, self.y, self.shift, self.end, self.places = x, y, None, 0, []
+
+    def common_run(self, i: int, j: int) -> int:
+        """How many words agree from place i of x and j of y on; i never goes back."""
+        at, shift, step = i, i - j, 128
+        while True:
+            if shift != self.shift or at >= self.end:
+                u, v = self.x[at : at + step], self.y[at - shift : at - shift + step]
+                n = min(len(u), len(v))
+                if not n:
+                    return at - i
+                self.shift, self.end = shift, at + n
+                self.places = (np.flatnonzero(u[:n] != v[:n])[::-1] + at).tolist()
+            while self.places and self.places[-1] < at:
+                self.places.pop()
+            if self.places:
+                return self.places[-1] - i
+            at, step = self.end, 4 * step
 
 
 def next_agreement(x: np.ndarray, y: np.ndarray) -> tuple[int, int] | None:
     """The nearest places, at most ``MAX_GAP`` words on, from which three words agree again."""
+    if min(len(x), len(y)) < 3:
+        return None
     # The usual difference is one other word.
     u, v = x[:4].tolist(), y[:4].tolist()
     if len(u) == len(v) == 4 and u[1:] == v[1:] and u[:3] != v[1:] and u[1:] != v[:3]:
@@ -285,9 +299,9 @@ def align(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     It ends where ``MAX_GAP`` more words differ than agree since the best end.
     """
     i = j = score = best = 0
-    runs = []
+    runs, differences = [], Differences(x, y)
     while True:
-        if n := common_run(x[i:], y[j:]):
+        if n := differences.common_run(i, j):
             runs.append((i, j, n))
         i, j, score = i + n, j + n, score + n
         best = max(best, score)
@@ -295,7 +309,7 @@ def align(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
         # Single words between differences agree too, also the last ones.
         ahead = min(onward) if onward else SEED_WORDS
         u, v = x[i : i + ahead], y[j : j + ahead]
-        single = np.flatnonzero(u[: len(v)] == v[: len(u)]).tolist()
+        single = np.flatnonzero(u[: len(v)] == v[: len(u)]).tolist() if ahead > 1 else []
         runs += [(i + k, j + k, 1) for k in single]
         if onward is None:
             return runs
@@ -339,8 +353,13 @@ def common_passages(x: np.ndarray, y: np.ndarray, min_words: int, min_agreement:
 
     A place of x is given once, however often y repeats it.
     """
+    if np.array_equal(x, y):
+        return {(0, len(x), 0, len(y), 1.0)} if len(x) >= min_words else set()
     wanted, keys = windows(x, SEED_WORDS), windows(y, SEED_WORDS)
-    order = np.flatnonzero(not_repeating(y, SEED_WORDS))
+    # Most places of y have nothing of x; a small table of key endings finds them without sorting.
+    endings = np.zeros(1 << 14, bool)
+    endings[wanted & np.uint64(len(endings) - 1)] = True
+    order = np.flatnonzero(not_repeating(y, SEED_WORDS) & endings[keys & np.uint64(len(endings) - 1)])
     order = order[np.argsort(keys[order])]
     keys = keys[order]
     low = np.searchsorted(keys, wanted)
