@@ -43,6 +43,12 @@ def list_folder(spark: SparkSession, path: str) -> dict[str, bool]:
     return {s.getPath().getName(): s.isDirectory() for s in fs.listStatus(root)}
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files in a folder."""
+    fs, root = _fs(spark, path)
+    return fs.getContentSummary(root).getLength()
+
+
 def _versions(spark: SparkSession, path: str, complete_only: bool) -> list[tuple[int, str]]:
     fs, root = _fs(spark, path)
     if not fs.exists(root):
