@@ -81,8 +81,12 @@ def fetch_with_retries(
     max_attempts: int = 3,
     retry_wait: float = 1.0,
 ) -> DataFrame:
-    """One signed call per parameter set of the log, with bounded retries."""
-    batches = request_batches(read_requests(spark, folder))
+    """One signed call per parameter set of the log, with bounded retries.
+
+    The few short rows of the log would end up in one task, which would then
+    send all calls in turn; they are dealt out to all cores instead.
+    """
+    batches = request_batches(read_requests(spark, folder)).repartition(4 * spark.sparkContext.defaultParallelism)
     return SV.fetch_batches(batches, transport, secret, user, max_attempts, retry_wait)
 
 

@@ -52,3 +52,15 @@ def test_request_uri(spark):
 
     built = row.select(SV.request_uri("https://example.invalid", F.col("o"), F.col("s"), F.col("a"), F.col("b")).alias("u")).first().u
     assert built == URI
+
+
+def test_calls_of_a_short_log_are_spread_over_tasks(spark, tmp_path):
+    from riffle.plans.fetch import fetch_with_retries
+
+    calls = [("ORG", f"S-{i}", "10-01-2022", "09-30-2023", f"{URI}&n={i}") for i in range(40)]
+    spark.createDataFrame(calls, "org_id string, location_ids string, min_date string, max_date string, uri string").write.parquet(
+        str(tmp_path / "api_requests.parquet")
+    )
+    rows = fetch_with_retries(spark, str(tmp_path), refuse_then_answer, lambda: SECRET, "demo", retry_wait=0)
+    assert rows.count() == 80
+    assert rows.rdd.glom().filter(len).count() > 1
