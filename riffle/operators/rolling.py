@@ -21,12 +21,14 @@ Physical plan, chosen for skew and scale:
    ``row_number() <= 5``, which Spark executes as a map-side partial group
    limit, so no site-day ever ships more than five values per map task.
    A site holding a third of all rows is thus reduced before any shuffle.
-2. A range window over the daily rows of each site (``RANGE 29 PRECEDING``)
-   gathers at most 30 daily entries of at most five values: a bounded frame
-   however dense the input.  Grid cells (site x sampled date) pick up the
-   newest such frame at or before their date with a running ``last`` and
-   drop the days that fell out of their own window.
-3. Array expressions pick the survivors and the mean; no Python runs.
+2. A site's window changes only when a sampled day enters or leaves it.  A
+   range window (``RANGE 29 PRECEDING``) over these days gathers at most 30
+   daily entries of at most five values: a bounded frame however dense the
+   input.
+3. Array expressions pick the survivors and the mean, once per such state; no
+   Python runs.
+4. Each state is repeated over the grid dates (site x sampled date) on which it
+   holds, without a sort or shuffle of the grid.
 """
 
 from __future__ import annotations
@@ -84,110 +86,90 @@ def site_date_grid(samples: DataFrame) -> DataFrame:
     calendar span of the data (one row per day at most); Spark's adaptive
     execution broadcasts it once its measured size is under the broadcast
     threshold and otherwise falls back to a partitioned product.
-    """
-    return _grid(samples)
-
 
-def _grid(samples: DataFrame, grid_dates: DataFrame | None = None) -> DataFrame:
-    """Sites and dates are taken separately: a date sampled only at an unnamed
-    site, and a site without a readable date, are both part of the grid."""
-    dates = sample_dates(samples) if grid_dates is None else grid_dates.select("date")
-    return sample_sites(samples).join(dates, how="cross")
+    Sites and dates are taken separately: a date sampled only at an unnamed
+    site, and a site without a readable date, are both part of the grid.
+    """
+    return sample_sites(samples).join(sample_dates(samples), how="cross")
 
 
-def window_summary(
-    samples: DataFrame,
-    days: int = C.WINDOW_DAYS,
-    top: int = C.WINDOW_SAMPLES,
-    grid_dates: DataFrame | None = None,
-    min_rows: int = 1,
-    cells: DataFrame | None = None,
+def window_states(
+    samples: DataFrame, days: int = C.WINDOW_DAYS, top: int = C.WINDOW_SAMPLES, min_rows: int = 1
 ) -> DataFrame:
-    """Per grid cell: n rows, k sampled days, null count and the window's days.
-
-    ``days_desc`` holds one struct (day, n, n_null, top) per sampled day of
-    the window, newest first.  Columns: site, date, n, k, n_null, days_desc.
+    """Every content that the trailing window of a site ever has, with the days it lasts.
 
-    Two windows, both partitioned by site and ordered by day:
+    The window changes only on a sampled day and ``days`` days after one, so a
+    site has at most two states per sampled day, however many dates it is
+    evaluated on.  A state holds from ``day`` (null: from the beginning) until
+    before ``until`` (null: to the end).
 
-    * over the daily rows only, a ``RANGE days-1 PRECEDING`` frame collects
-      the site's sampled days up to each sampled day (at most ``days``
-      entries of at most ``top`` values);
-    * over grid cells interleaved with those daily rows, ``last(...,
-      ignorenulls)`` hands each cell the frame of the newest sampled day at
-      or before it -- an incremental running frame, O(1) per row.
-
-    The cell's own window is that frame minus days older than ``d - days + 1``.
-    No sampled day lies between the two dates, so nothing is missing.
-
-    ``grid_dates`` (a ``date`` column) replaces the evaluation dates derived
-    from ``samples``; use it to recompute a subset of sites on the full grid.
-    ``cells`` (site, date) replaces the grid itself.
-
-    ``n`` is computed for every cell with one pass over the frame; the day
-    list, ``k`` and ``n_null`` only for cells with at least ``min_rows`` rows
-    (null otherwise), since most cells of a sparse grid need nothing more.
+    ``days_desc`` holds one struct (day, n, n_null, top) per sampled day of
+    the window, newest first; windows with fewer than ``min_rows`` rows get
+    none.  Columns: site, day, until, n, k, n_null, days_desc.
     """
     daily = daily_profile(samples, top).withColumn("day", F.unix_date("date"))
-    frame = Window.partitionBy("site").orderBy("day").rangeBetween(-(days - 1), 0)
-    entry = F.struct("day", "n", "n_null", "top")
-    frames = daily.select(
-        "site",
-        "day",
-        F.lit(False).alias("is_cell"),
-        F.collect_list(entry).over(frame).alias("recent"),
-    )
-    grid = (_grid(samples, grid_dates) if cells is None else cells).select(
-        "site",
-        F.unix_date("date").alias("day"),
-        F.lit(True).alias("is_cell"),
-        F.lit(None).alias("recent"),
-    )
-    # Daily rows sort before the cell of the same day, so a cell sees its own day.
-    running = (
-        Window.partitionBy("site")
-        .orderBy("day", "is_cell")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    filled = (
-        frames.unionByName(grid, allowMissingColumns=True)
-        .select(
-            "site",
-            "day",
-            "is_cell",
-            F.last("recent", ignorenulls=True).over(running).alias("recent"),
-        )
-        .where("is_cell")
-    )
-    lower = F.col("day") - (days - 1)
-    recent = F.coalesce("recent", F.array())
-    rows_in_window = F.aggregate(
-        recent,
-        F.lit(0).cast("long"),
-        lambda acc, e: acc + F.when(e["day"] >= lower, e["n"]).otherwise(F.lit(0).cast("long")),
-    )
-    listed = filled.select(
+    entered = daily.select("site", "day", F.struct("day", "n", "n_null", "top").alias("entry"))
+    left = daily.select("site", (F.col("day") + days).alias("day"))
+    empty = sample_sites(samples).select("site", F.lit(None).cast("int").alias("day"))
+    changes = entered.unionByName(left.unionByName(empty), allowMissingColumns=True)
+    in_order = Window.partitionBy("site").orderBy("day")
+    frame = in_order.rangeBetween(-(days - 1), 0)
+    states = changes.select(
         "site",
         "day",
-        recent.alias("recent"),
-        F.coalesce(rows_in_window, F.lit(0).cast("long")).alias("n"),
-    ).select(
-        "site",
-        F.date_from_unix_date("day").alias("date"),
-        "n",
-        F.when(
-            F.col("n") >= min_rows,
-            F.sort_array(F.filter("recent", lambda e: e["day"] >= lower), asc=False),
-        ).alias("days_desc"),
+        F.lead("day").over(in_order).alias("until"),
+        *(F.coalesce(F.sum(f"entry.{c}").over(frame), F.lit(0).cast("long")).alias(c) for c in ("n", "n_null")),
+        F.count("entry").over(frame).cast("int").alias("k"),
+        F.collect_list("entry").over(frame).alias("recent"),
+    ).where("until IS NULL OR day IS NULL OR day < until")
+    return states.select(
+        "site", "day", "until", "n", "k", "n_null", F.when(F.col("n") >= min_rows, F.reverse("recent")).alias("days_desc")
     )
-    return listed.select(
-        "site",
-        "date",
-        "n",
-        F.size("days_desc").alias("k"),
-        F.aggregate("days_desc", F.lit(0).cast("long"), lambda acc, e: acc + e["n_null"]).alias("n_null"),
-        "days_desc",
+
+
+def at_dates(states: DataFrame, samples: DataFrame, days: int = C.WINDOW_DAYS, grid_dates: DataFrame | None = None) -> DataFrame:
+    """The rows of ``states`` once per grid date on which they hold, as ``date`` in place of day and until.
+
+    ``grid_dates`` (a ``date`` column) replaces the dates of ``samples``.  Dates
+    are numbered in order, and a state is repeated over the numbers between its
+    two ends: nothing is sorted or shuffled per cell.  The numbered dates are
+    bounded by the calendar, so they are broadcast.
+    """
+    dates = sample_dates(samples)
+    if grid_dates is not None:
+        dates = dates.unionByName(grid_dates.where("date IS NOT NULL").select("date")).distinct()
+    listed = dates.agg(F.sort_array(F.collect_list(F.unix_date("date"))).alias("all"))
+    numbered = listed.select("all", F.posexplode("all").alias("number", "day"))
+    # A window changes on a sampled day, or within `days` days after one: these days get the number of the next date.
+    previous = F.coalesce(F.get("all", F.col("number") - 1), F.col("day") - 1)
+    numbers = numbered.select(
+        "number", F.explode(F.sequence(previous + 1, F.least(F.col("day"), previous + days))).alias("at")
+    ).unionByName(numbered.select("number", F.col("day").alias("at"))).distinct()
+    first, after = (F.broadcast(numbers.select(F.col("at").alias(c), F.col("number").alias(n))) for c, n in (("day", "first"), ("until", "after")))
+    last = F.broadcast(listed.select(F.size("all").alias("end")))
+    held = states.join(first, "day", "left").join(after, "until", "left").crossJoin(last)
+    start = F.when(F.col("day").isNull(), 0).otherwise(F.coalesce("first", "end"))
+    stop = F.coalesce("after", "end")
+    kept = [c for c in states.columns if c not in ("day", "until")]
+    spread = held.where(start < stop).select(*kept, F.explode(F.sequence(start, stop - 1)).alias("number"))
+    named = numbered.select("number", F.date_from_unix_date("day").alias("date"))
+    if grid_dates is not None:
+        named = named.join(grid_dates.select("date"), "date", "left_semi")
+    return spread.join(F.broadcast(named), "number").drop("number")
+
+
+def at_cells(states: DataFrame, cells: DataFrame) -> DataFrame:
+    """The row of ``states`` that holds at each of ``cells`` (site, date); null columns where a site has none."""
+    kept = [c for c in states.columns if c not in ("site", "day", "until")]
+    changes = states.select("site", "day", F.lit(False).alias("is_cell"), F.struct(*kept).alias("state"))
+    asked = cells.select("site", F.unix_date("date").alias("day"), F.lit(True).alias("is_cell"))
+    # A state sorts before the cell of the same day.
+    so_far = Window.partitionBy("site").orderBy("day", "is_cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = changes.unionByName(asked, allowMissingColumns=True).select(
+        "site", F.date_from_unix_date(F.when(F.col("is_cell"), F.col("day"))).alias("date"), "is_cell",
+        F.last("state", ignorenulls=True).over(so_far).alias("state"),
     )
+    return found.where("is_cell").select("site", "date", *(F.col("state")[c].alias(c) for c in kept))
 
 
 def survivors(days_desc: Column, k: Column, keep: int = C.WINDOW_SAMPLES) -> Column:
@@ -227,7 +209,9 @@ def status_and_mean(
         "n",
         "k",
         "n_null",
-        F.when(F.col("n") >= keep, survivors(F.col("days_desc"), F.col("k"), keep)).alias("kept"),
+        F.when(
+            (F.col("n") >= keep) & (F.col("k") <= keep) & (F.col("n_null") == 0), survivors(F.col("days_desc"), F.col("k"), keep)
+        ).alias("kept"),
     ).withColumn("status", status)
     return gated.select(
         *key,
@@ -250,9 +234,10 @@ def rolling_geomean(
     one row per site x sampled date (or x ``grid_dates`` when given), or per
     row of ``cells`` (site, date).
     """
-    return window_summary(samples, days, keep, grid_dates, min_rows=keep, cells=cells).transform(
-        lambda s: status_and_mean(s, keep, digits)
-    )
+    states = status_and_mean(window_states(samples, days, keep, min_rows=keep), keep, digits, key=("site", "day", "until"))
+    if cells is None:
+        return at_dates(states, samples, days, grid_dates).select("site", "date", "gmean", "status")
+    return at_cells(states, cells).withColumn("status", F.coalesce("status", F.lit(C.TOO_FEW)))
 
 
 def rolling_geomean_by(samples: DataFrame, group: str) -> DataFrame:
@@ -285,8 +270,8 @@ def window_members(samples: DataFrame, days: int = C.WINDOW_DAYS) -> DataFrame:
 
     One row per (cell, sample) with ``eval_date - days < date <= eval_date``.
     Each sample fans out to the at most ``days`` evaluation dates it can fall
-    in; a semi join against the sampled dates (bounded by the calendar, so
-    broadcast by adaptive execution) keeps the grid dates.  No cross product.
+    in; a semi join against the sampled dates keeps the grid dates.  These are
+    bounded by the calendar and broadcast, so the fanned rows are not shuffled.
     """
     keyed = _keyed(samples)
     dates = sample_dates(samples).withColumnRenamed("date", "eval_date")
@@ -296,13 +281,13 @@ def window_members(samples: DataFrame, days: int = C.WINDOW_DAYS) -> DataFrame:
         "date",
         "value",
     )
-    return fanned.join(dates, "eval_date", "left_semi").select("site", "eval_date", "date", "value")
+    return fanned.join(F.broadcast(dates), "eval_date", "left_semi").select("site", "eval_date", "date", "value")
 
 
 def trailing_count(samples: DataFrame, days: int = C.WINDOW_DAYS) -> DataFrame:
     """Sample rows (repeats and null values included) in each cell's window."""
-    summary = window_summary(samples, days, min_rows=2**31 - 1)
-    return summary.select("site", "date", F.col("n").alias("n_samples"))
+    states = window_states(samples, days, min_rows=2**31 - 1).select("site", "day", "until", F.col("n").alias("n_samples"))
+    return at_dates(states, samples, days).select("site", "date", "n_samples")
 
 
 def sample_sufficiency(counts: DataFrame, keep: int = C.WINDOW_SAMPLES) -> DataFrame:
@@ -395,9 +380,8 @@ def trimmed_days(days_desc: Column, n: Column, keep: int = C.WINDOW_SAMPLES) ->
 
 def trim_window(samples: DataFrame, days: int = C.WINDOW_DAYS, keep: int = C.WINDOW_SAMPLES) -> DataFrame:
     """Survivors of each window's trimming, one row per surviving sample."""
-    summary = window_summary(samples, days, keep).where(F.col("n") > 0)
-    return summary.select(
-        "site",
-        F.col("date").alias("eval_date"),
-        F.explode(trimmed_days(F.col("days_desc"), F.col("n"), keep)).alias("s"),
-    ).select("site", "eval_date", F.date_from_unix_date("s.day").alias("date"), F.col("s.value").alias("value"))
+    states = window_states(samples, days, keep).where(F.col("n") > 0)
+    kept = states.select("site", "day", "until", F.explode(trimmed_days(F.col("days_desc"), F.col("n"), keep)).alias("s"))
+    return at_dates(kept, samples, days).select(
+        "site", F.col("date").alias("eval_date"), F.date_from_unix_date("s.day").alias("date"), F.col("s.value").alias("value")
+    )
