@@ -16,7 +16,8 @@ def global_rank(df: DataFrame, key: Column, name: str = "rank") -> DataFrame:
     partition, broadcast) gives every partition its offset.  Keys must be
     unique for the positions to be repeatable.
     """
-    ranged = df.withColumn("_key", key).repartitionByRange("_key").withColumn("_part", F.spark_partition_id())
+    # Range boundaries take a pass of their own, which must not compute `df` a second time.
+    ranged = materialize(df.withColumn("_key", key)).repartitionByRange("_key").withColumn("_part", F.spark_partition_id())
     # Range boundaries are sampled anew on every run, so both uses below need the same copy.
     local = materialize(ranged).withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy("_key")))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

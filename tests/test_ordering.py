@@ -12,3 +12,15 @@ def test_ranks_are_complete_over_many_partitions(spark):
     assert tuple(row) == (500_000, 1, 500_000)
     ahead = ranked.withColumnRenamed("site", "next").withColumn("rank", F.col("rank") - 1)
     assert ranked.join(ahead, "rank").where("site >= next").count() == 0
+
+
+def test_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def site(n):
+        computed.add(1)
+        return (f"s{n:03d}",)
+
+    sites = spark.createDataFrame(spark.sparkContext.parallelize(range(50), 4).map(site), "site string")
+    assert global_rank(sites, F.col("site")).count() == 50
+    assert computed.value == 50
