@@ -144,3 +144,19 @@ def test_rolling_plan_is_jvm_only_and_partitioned(spark):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "windowspecdefinition(site" in line, line
+
+
+def test_windows_are_evaluated_once_per_change(spark):
+    rows = [("often", day(d), 1.0) for d in range(1, 29)] + [("once", day(10), 5.0)]
+    states = W.window_states(spark.createDataFrame(rows, SAMPLE_SCHEMA)).where("site = 'once'").collect()
+    assert [s.n for s in sorted(states, key=lambda s: s.day or 0)] == [0, 1, 0]
+
+
+def test_window_members_are_not_shuffled(spark):
+    samples = spark.createDataFrame(golden_rows(), SAMPLE_SCHEMA)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = W.window_members(samples)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
