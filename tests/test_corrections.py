@@ -116,3 +116,22 @@ def test_null_code_impact_equals_two_full_computations(spark, data_root):
     before, after = (W.rolling_geomean(clean_samples(activities, keep_null=k).checkpoint()) for k in (False, True))
     found = G.null_code_impact(spark, folder)
     assert normalise(map(tuple, found.collect())) == normalise(map(tuple, M.change_log(before, after).collect()))
+
+
+def test_stored_results_are_read_once(spark, tmp_path):
+    spark.createDataFrame([], ACTIVITY).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.schema(ACTIVITY).parquet(str(tmp_path / "stored"))
+    fetched = spark.createDataFrame([], ACTIVITY).selectExpr("*", "cast(null AS timestamp) AS received_at", "0L AS response_id")
+    plan = M.result_corrections(stored, fetched)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_activities_of_a_frequent_site_are_not_gathered(spark):
+    activities = spark.createDataFrame([("a", "S-1 "), ("b", "S-1")], "id string, MonitoringLocationIdentifier string")
+    registry = spark.createDataFrame([("S-1",)], "location_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = repair_site_ids(activities, registry)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
