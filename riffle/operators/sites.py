@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riffle.session import counted_small
+
 
 def spelling(site: str) -> Column:
     """What all spellings of a site id share: no case, no blanks around it."""
@@ -19,9 +21,10 @@ def repair_site_ids(activities: DataFrame, registry: DataFrame) -> DataFrame:
     in case and outer blanks), 'missing' (null) or 'unknown' (no such id, or
     several).  Repairing the result again changes no id.
 
-    The decision is taken once per reported id; the activities themselves are
-    only joined to these few ids, which adaptive execution broadcasts while
-    they are small and otherwise joins with split hot keys.
+    The decision is taken once per reported id and stored; the activities
+    themselves are only joined to these few ids.  They are broadcast, or, if
+    there are too many, shuffled on their own, which lets adaptive execution
+    split the activities of a site that has far more than others.
     """
     site, columns = "MonitoringLocationIdentifier", activities.columns
     registered = registry.where("location_id IS NOT NULL").select("location_id").distinct()
@@ -39,7 +42,7 @@ def repair_site_ids(activities: DataFrame, registry: DataFrame) -> DataFrame:
             F.when(F.col("known").isNull(), F.col("only_id")).alias("repaired_site"),
         )
     )
-    joined = activities.withColumn("reported_site", F.col(site)).join(decided, "reported_site", "left")
+    joined = activities.withColumn("reported_site", F.col(site)).join(counted_small(decided), "reported_site", "left")
     return joined.withColumn(site, F.coalesce("repaired_site", site)).select(
         *columns, "reported_site", F.coalesce("match", F.lit("missing")).alias("match")
     )
