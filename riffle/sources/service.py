@@ -15,6 +15,7 @@ with the task.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import hmac
 import os
@@ -23,6 +24,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,21 +201,24 @@ def fetch_batches(
     last attempt of a batch has outcome 'ok' (status 200) or 'failed' (all
     ``max_attempts`` refused, erred or unanswered); earlier ones 'retried'.
     The wait before a retry starts at ``retry_wait`` seconds and doubles each
-    time.  Every reply is passed on as it arrives, so a task holds one body.
+    time.  Every reply is passed on as it arrives, as an Arrow batch of one row:
+    a task holds one body, and building a data frame per reply would take longer
+    than a fast service.
     Batches are spread over tasks like any rows; repartition ``batches`` to
     cap the number of concurrent calls.
     """
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = secret()
         for frame in frames:
-            for row in frame.itertuples(index=False):
-                for attempt, stamp, reply, outcome in attempts(row.uri, transport, key, user, max_attempts, retry_wait):
-                    received_at = pd.Timestamp.now(tz="UTC").tz_localize(None)
-                    yield pd.DataFrame(
-                        [(row.org_id, row.location_ids, row.min_date, row.max_date, row.uri, attempt, stamp,
-                          reply.status, reply.content_type, reply.body, received_at, outcome)],
-                        columns=FETCH_SCHEMA.fieldNames(),
-                    )
-
-    return batches.select("org_id", "location_ids", "min_date", "max_date", "uri").mapInPandas(run, FETCH_SCHEMA)
+            for row in frame.to_pylist():
+                for attempt, stamp, reply, outcome in attempts(row["uri"], transport, key, user, max_attempts, retry_wait):
+                    answer = {
+                        "attempt": attempt, "stamp": stamp, "status_code": reply.status, "content_type": reply.content_type,
+                        "body": reply.body, "received_at": dt.datetime.now(dt.timezone.utc), "outcome": outcome,
+                    }
+                    yield pa.RecordBatch.from_pylist([row | answer], schema=reply_schema)
+
+    arrow = {"string": pa.string(), "int": pa.int32(), "timestamp": pa.timestamp("us", "UTC")}
+    reply_schema = pa.schema([(f.name, arrow[f.dataType.simpleString()]) for f in FETCH_SCHEMA])
+    return batches.select("org_id", "location_ids", "min_date", "max_date", "uri").mapInArrow(run, FETCH_SCHEMA)

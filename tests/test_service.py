@@ -1,4 +1,5 @@
 import base64
+import time
 
 from riffle.sources import service as SV
 
@@ -64,3 +65,16 @@ def test_calls_of_a_short_log_are_spread_over_tasks(spark, tmp_path):
     rows = fetch_with_retries(spark, str(tmp_path), refuse_then_answer, lambda: SECRET, "demo", retry_wait=0)
     assert rows.count() == 80
     assert rows.rdd.glom().filter(len).count() > 1
+
+
+def test_arrival_times_do_not_depend_on_the_session_time_zone(spark):
+    batches = spark.createDataFrame(
+        [("ORG", "S-1", "10-01-2022", "09-30-2023", URI)], "org_id string, location_ids string, min_date string, max_date string, uri string"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+    try:
+        arrived = SV.fetch_batches(batches, refuse_then_answer, lambda: SECRET, "demo", retry_wait=0).selectExpr("unix_seconds(received_at) AS at")
+        assert all(abs(r.at - time.time()) < 600 for r in arrived.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
