@@ -135,3 +135,24 @@ def test_activities_of_a_frequent_site_are_not_gathered(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.fixture
+def evaluated(monkeypatch):
+    """Whether each rolling mean was asked for at given cells only."""
+    calls, compute = [], W.rolling_geomean
+
+    def asked(samples, *args, **options):
+        calls.append(options.get("cells") is not None)
+        return compute(samples, *args, **options)
+
+    monkeypatch.setattr(W, "rolling_geomean", asked)
+    return calls
+
+
+def test_change_log_evaluates_only_changed_cells(spark, data_root, evaluated):
+    folder = os.path.join(data_root, "odd")
+    found = normalise(map(tuple, U.geomean_change_log(spark, folder).collect()))
+    assert evaluated == [True, True]
+    _, old, new = U._before_after(spark, folder)
+    assert found == normalise(map(tuple, M.change_log(W.rolling_geomean(old), W.rolling_geomean(new)).collect()))
