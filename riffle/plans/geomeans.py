@@ -14,7 +14,7 @@ from riffle.operators import reports as V
 from riffle.operators import rolling as W
 from riffle.operators.results import clean_samples, is_characteristic, select_results
 from riffle.plans.samples import BEACH_SITE, samples_of
-from riffle.session import materialize
+from riffle.session import counted_small, materialize
 from riffle.sources.tables import read_activities
 
 # Sites left out of the static geometric-mean chart: the shared beach and two
@@ -186,7 +186,10 @@ def exceedance_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geomean_vs_precomputed(spark: SparkSession, folder: str) -> DataFrame:
-    """Lab-stored geometric means next to the computed rolling mean of that day."""
+    """Lab-stored geometric means next to the computed rolling mean of that day.
+
+    Windows are evaluated only where a lab stored a mean, not on the whole grid.
+    """
     named = is_characteristic(C.ECOLI)
     stored = select_results(
         read_activities(spark, folder),
@@ -199,8 +202,15 @@ def geomean_vs_precomputed(spark: SparkSession, folder: str) -> DataFrame:
         parse_sample_date("StartDate").alias("date"),
         parse_value(strip_qualifiers("ResultValue")).alias("lab_gmean"),
     )
-    means = _means(spark, folder)
-    return stored.join(means.select("site", "date", "gmean", "status"), ["site", "date"], "left").select(
+    stored, samples = materialize(stored), prepared_samples(spark, folder)
+    cells = (
+        stored.select("site", "date")
+        .distinct()
+        .join(counted_small(W.sample_sites(samples)), "site", "left_semi")
+        .join(counted_small(W.sample_dates(samples)), "date", "left_semi")
+        .select("site", "date")
+    )
+    return stored.join(W.rolling_geomean(samples, cells=cells), ["site", "date"], "left").select(
         "ActivityIdentifier",
         "site",
         "date",

@@ -156,3 +156,8 @@ def test_change_log_evaluates_only_changed_cells(spark, data_root, evaluated):
     assert evaluated == [True, True]
     _, old, new = U._before_after(spark, folder)
     assert found == normalise(map(tuple, M.change_log(W.rolling_geomean(old), W.rolling_geomean(new)).collect()))
+
+
+def test_lab_means_are_compared_without_the_whole_grid(spark, data_root, evaluated):
+    assert G.geomean_vs_precomputed(spark, os.path.join(data_root, "odd")).where("status IS NOT NULL").count() > 0
+    assert evaluated == [True]
