@@ -108,7 +108,7 @@ def sample_sufficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_one_duplicate(spark: SparkSession, folder: str) -> DataFrame:
-    return W.remove_one_duplicate(W.window_members(prepared_samples(spark, folder)))
+    return W.remove_one_duplicate(W.over_full_members(prepared_samples(spark, folder)))
 
 
 def trim_window(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,6 +129,21 @@ def test_remove_one_duplicate_one_step(spark):
     assert got == normalise(expected)
 
 
+def test_marked_members_give_the_same_trimming_step(spark):
+    rng = random.Random(11)
+    rows = [(f"s{rng.randrange(3)}", day(1) + dt.timedelta(days=rng.randrange(90)), rng.choice([None, *map(float, range(9))])) for _ in range(150)]
+    samples = spark.createDataFrame(rows, SAMPLE_SCHEMA)
+    marked = W.remove_one_duplicate(W.over_full_members(samples))
+    plain = W.remove_one_duplicate(W.window_members(samples))
+    assert normalise(map(tuple, marked.collect())) == normalise(map(tuple, plain.collect())) != []
+
+
+def test_members_of_windows_are_not_shuffled(spark):
+    samples = spark.createDataFrame(golden_rows(), SAMPLE_SCHEMA)
+    plan = W.remove_one_duplicate(W.over_full_members(samples))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "eval_date" in line]
+
+
 def test_window_members_edges(spark):
     rows = [("s", day(1), 1.0), ("s", day(2), 2.0), ("s", day(2), 2.0), ("o", day(31), 9.0)]
     members = W.window_members(spark.createDataFrame(rows, SAMPLE_SCHEMA))
