@@ -93,6 +93,13 @@ def test_incremental_refresh_equals_full_recompute(spark, data_root):
     assert changed == log
 
 
+def test_starting_means_are_no_checkpoint(spark, data_root, monkeypatch):
+    kept, real = [], U.materialize
+    monkeypatch.setattr(U, "materialize", lambda df: kept.append(df.columns) or real(df))
+    U.incremental_geomean_refresh(spark, os.path.join(data_root, "sf0.001"))
+    assert kept and not [columns for columns in kept if "gmean" in columns]
+
+
 def test_ingest_publishes_versions(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     first = I.ingest_responses(spark, folder, output=scratch)
