@@ -265,7 +265,9 @@ def window_bounds(grid: DataFrame, days: int = C.WINDOW_DAYS) -> DataFrame:
     return grid.select("site", "date", F.date_sub("date", days).alias("window_start"))
 
 
-def window_members(samples: DataFrame, days: int = C.WINDOW_DAYS, reached: Column | None = None) -> DataFrame:
+def window_members(
+    samples: DataFrame, days: int = C.WINDOW_DAYS, reached: Column | None = None, grid_dates: DataFrame | None = None
+) -> DataFrame:
     """Interval join of grid cells to their site's samples in the window.
 
     One row per (cell, sample) with ``eval_date - days < date <= eval_date``.
@@ -273,13 +275,14 @@ def window_members(samples: DataFrame, days: int = C.WINDOW_DAYS, reached: Colum
     in; a semi join against the sampled dates keeps the grid dates.  These are
     bounded by the calendar and broadcast, so the fanned rows are not shuffled.
     ``reached`` (an array of dates) narrows the dates to which a sample fans
-    out.  Further columns of ``samples`` are kept.
+    out, ``grid_dates`` replaces the dates of ``samples``.  Further columns of
+    ``samples`` are kept.
     """
     keyed = _keyed(samples)
     others = [c for c in samples.columns if c not in ("site", "date", "value")]
     if reached is None:
         reached = F.sequence(F.col("date"), F.date_add("date", days - 1))
-    dates = sample_dates(samples).withColumnRenamed("date", "eval_date")
+    dates = (sample_dates(samples) if grid_dates is None else grid_dates).withColumnRenamed("date", "eval_date")
     fanned = keyed.select(
         "site",
         F.explode(reached).alias("eval_date"),
@@ -328,7 +331,8 @@ def over_full_members(samples: DataFrame, days: int = C.WINDOW_DAYS, keep: int =
     marked = rows.join(picks, ["site", "date"]).select(
         "site", "date", "value", "copies", "reached", F.when(F.col("value") == F.col("low"), F.col("first")).alias("first")
     )
-    members = window_members(marked, days, F.transform("reached", lambda d: F.date_from_unix_date(d)))
+    # Dates sampled in smaller windows only are part of the grid too.
+    members = window_members(marked, days, F.transform("reached", lambda d: F.date_from_unix_date(d)), sample_dates(samples))
     chosen = F.coalesce(F.col("eval_date") >= F.col("first"), F.lit(False))
     return members.select("site", "eval_date", "date", "value", "copies", chosen.alias("chosen"))
 

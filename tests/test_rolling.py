@@ -132,6 +132,8 @@ def test_remove_one_duplicate_one_step(spark):
 def test_marked_members_give_the_same_trimming_step(spark):
     rng = random.Random(11)
     rows = [(f"s{rng.randrange(3)}", day(1) + dt.timedelta(days=rng.randrange(90)), rng.choice([None, *map(float, range(9))])) for _ in range(150)]
+    # A site without any over-full window adds dates to the grid, here also days on which no other site was sampled.
+    rows = [r for r in rows if r[1].day % 5] + [("seldom", day(d), 1.0) for d in (10, 20)]
     samples = spark.createDataFrame(rows, SAMPLE_SCHEMA)
     marked = W.remove_one_duplicate(W.over_full_members(samples))
     plain = W.remove_one_duplicate(W.window_members(samples))
