@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from riffle.operators import merge as M
+from riffle.operators import rolling as W
 from riffle.operators.results import clean_samples
 from riffle.plans import ingest as I
 from riffle.plans import refresh as U
@@ -93,6 +94,16 @@ def test_incremental_refresh_equals_full_recompute(spark, data_root):
     assert changed == log
 
 
+def test_changed_means_need_no_stored_grid(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    _, old, new = U._before_after(spark, folder)
+    affected = M.affected_cells(old, new, M.changed_days(old, new))
+    changed = M.changed_means(old, new, affected)
+    expected = W.rolling_geomean(new).subtract(W.rolling_geomean(old))
+    assert changed.count() > 0
+    assert normalise(map(tuple, changed.collect())) == normalise(map(tuple, expected.collect()))
+
+
 def test_starting_means_are_no_checkpoint(spark, data_root, monkeypatch):
     kept, real = [], U.materialize
     monkeypatch.setattr(U, "materialize", lambda df: kept.append(df.columns) or real(df))
