@@ -213,11 +213,9 @@ def status_and_mean(
             (F.col("n") >= keep) & (F.col("k") <= keep) & (F.col("n_null") == 0), survivors(F.col("days_desc"), F.col("k"), keep)
         ).alias("kept"),
     ).withColumn("status", status)
-    return gated.select(
-        *key,
-        F.when(F.col("status").isin(C.EXACT, C.TRIMMED), F.round(geometric_mean_of(kept), digits)).alias("gmean"),
-        "status",
-    )
+    gmean = F.when(F.col("status").isin(C.EXACT, C.TRIMMED), F.round(geometric_mean_of(kept), digits))
+    # Filters on a generated column read it; on a plain one they would repeat the whole computation.
+    return gated.select(*key, F.inline(F.array(F.struct(gmean.alias("gmean"), "status"))))
 
 
 def rolling_geomean(

@@ -3,6 +3,7 @@
 import os
 
 from riffle.operators.results import clean_samples
+from riffle.plans import geomeans as G
 from riffle.plans import refresh as U
 from riffle.sources.tables import read_activities
 
@@ -28,3 +29,8 @@ def test_merge_passes_untouched_rows_without_shuffle(spark, data_root):
     # The stored rows reach the anti join from the scan with no exchange between.
     scan = next(i for i in range(anti[0] + 1, len(lines)) if "FileScan" in lines[i] or "Scan parquet" in lines[i])
     assert not any("Exchange" in line for line in lines[anti[0] + 1 : scan])
+
+
+def test_filters_on_means_do_not_repeat_their_computation(spark, data_root):
+    plan = G.clip_values(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("forall(") == 1
