@@ -416,8 +416,12 @@ def trimmed_days(days_desc: Column, n: Column, keep: int = C.WINDOW_SAMPLES) ->
 
 
 def trim_window(samples: DataFrame, days: int = C.WINDOW_DAYS, keep: int = C.WINDOW_SAMPLES) -> DataFrame:
-    """Survivors of each window's trimming, one row per surviving sample."""
-    states = window_states(samples, days, keep).where(F.col("n") > 0)
+    """Survivors of each window's trimming, one row per surviving sample.
+
+    A window with more than ``keep`` dates runs out of repeated days, so nothing
+    of it survives: its days are not looked at.
+    """
+    states = window_states(samples, days, keep).where((F.col("n") > 0) & (F.col("k") <= keep))
     kept = states.select("site", "day", "until", F.explode(trimmed_days(F.col("days_desc"), F.col("n"), keep)).alias("s"))
     return at_dates(kept, samples, days).select(
         "site", F.col("date").alias("eval_date"), F.date_from_unix_date("s.day").alias("date"), F.col("s.value").alias("value")
