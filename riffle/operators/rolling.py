@@ -16,11 +16,9 @@ repeated date" steps leave behind, computed without a loop.
 
 Physical plan, chosen for skew and scale:
 
-1. Per (site, day): row count, null count and only the five largest values.
-   The count is a partial (map-side) aggregate; the top five use
-   ``row_number() <= 5``, which Spark executes as a map-side partial group
-   limit, so no site-day ever ships more than five values per map task.
-   A site holding a third of all rows is thus reduced before any shuffle.
+1. Per (site, day): row count, null count and only the five largest values,
+   all from one shuffle by site and day.  A site holding a third of all rows is
+   spread over its days, and a long day is sorted with spilling, never gathered.
 2. A site's window changes only when a sampled day enters or leaves it.  A
    range window (``RANGE 29 PRECEDING``) over these days gathers at most 30
    daily entries of at most five values: a bounded frame however dense the
@@ -50,21 +48,18 @@ def daily_profile(samples: DataFrame, top: int = C.WINDOW_SAMPLES) -> DataFrame:
     No value outside a day's five largest can survive trimming, so this is all
     the window needs from the raw samples.
     """
-    keyed = _keyed(samples)
-    counts = keyed.groupBy("site", "date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-    )
-    by_day = Window.partitionBy("site", "date").orderBy(F.col("value").desc())
-    largest = (
-        keyed.where(F.col("value").isNotNull())
-        .withColumn("rank", F.row_number().over(by_day))
-        .where(F.col("rank") <= top)
-        .groupBy("site", "date")
-        .agg(F.sort_array(F.collect_list("value"), asc=False).alias("top"))
+    by_day = Window.partitionBy("site", "date").orderBy(F.col("value").desc_nulls_last())
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = _keyed(samples).select(
+        "site",
+        "date",
+        "value",
+        F.row_number().over(by_day).alias("rank"),
+        F.count(F.lit(1)).over(whole).alias("n"),
+        F.count_if(F.col("value").isNull()).over(whole).alias("n_null"),
     )
-    return counts.join(largest, ["site", "date"], "left").withColumn(
-        "top", F.coalesce("top", F.array().cast("array<double>"))
+    return ranked.where(F.col("rank") <= top).groupBy("site", "date").agg(
+        F.max("n").alias("n"), F.max("n_null").alias("n_null"), F.sort_array(F.collect_list("value"), asc=False).alias("top")
     )
 
 
@@ -109,7 +104,7 @@ def window_states(
     """
     daily = daily_profile(samples, top).withColumn("day", F.unix_date("date"))
     entered = daily.select("site", "day", F.struct("day", "n", "n_null", "top").alias("entry"))
-    left = daily.select("site", (F.col("day") + days).alias("day"))
+    left = _keyed(samples).select("site", (F.unix_date("date") + days).alias("day")).distinct()
     empty = sample_sites(samples).select("site", F.lit(None).cast("int").alias("day"))
     changes = entered.unionByName(left.unionByName(empty), allowMissingColumns=True)
     in_order = Window.partitionBy("site").orderBy("day")
