@@ -74,13 +74,27 @@ def characteristic_inventory(results: DataFrame) -> DataFrame:
 
     Input columns: ActivityIdentifier, MonitoringLocationIdentifier,
     StartDate, CharacteristicName.
+
+    Nearly every activity is distinct, so reducing them before the shuffle would
+    only fill the memory of the tasks that read: they are dealt by identifier
+    first, and each task then holds its share of them.  Sites are few and are
+    reduced where they are read.
     """
-    return results.groupBy(F.col("CharacteristicName").alias("characteristic")).agg(
-        F.count(F.lit(1)).alias("n_results"),
-        F.count_distinct("ActivityIdentifier").alias("n_activities"),
-        F.count_distinct("MonitoringLocationIdentifier").alias("n_sites"),
-        F.min(parse_sample_date("StartDate")).alias("first_date"),
-        F.max(parse_sample_date("StartDate")).alias("last_date"),
+    named = results.withColumnRenamed("CharacteristicName", "characteristic")
+    day = parse_sample_date("StartDate")
+    per_site = named.groupBy("characteristic", "MonitoringLocationIdentifier").agg(
+        F.count(F.lit(1)).alias("n"), F.min(day).alias("first"), F.max(day).alias("last")
+    )
+    totals = per_site.groupBy("characteristic").agg(
+        F.sum("n").alias("n_results"),
+        F.count("MonitoringLocationIdentifier").alias("n_sites"),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
+    )
+    dealt = named.select("characteristic", "ActivityIdentifier").repartition("ActivityIdentifier")
+    activities = dealt.distinct().groupBy(F.col("characteristic").alias("of")).agg(F.count("ActivityIdentifier").alias("n_activities"))
+    return totals.join(activities, F.col("characteristic").eqNullSafe(F.col("of"))).select(
+        "characteristic", "n_results", "n_activities", "n_sites", "first_date", "last_date"
     )
 
 
